@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators.enrich import SizedDimension, enrich_trips, sized_dimension
 from farelake.operators.zones import normalize_zone_rows, stored_zones
 from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from farelake.session import shared_root
 from farelake.sources.tables import FILE_ARRIVALS, TRIP_RECORDS, ZONE_LOOKUP, read_table, table_path
 from farelake.sources.trips import read_bronze
 
@@ -48,7 +49,11 @@ class TripTables:
 
     @cached_property
     def zone_dimension(self) -> SizedDimension:
-        return sized_dimension(stored_zones(self.zone_rows))
+        # Derived once and checkpointed to the shared folder, so the size
+        # check and both join roles read a few hundred stored rows instead of
+        # re-deriving them from every delivery.
+        shared_root(self.spark)
+        return sized_dimension(stored_zones(self.zone_rows).checkpoint(eager=True))
 
     @property
     def zones(self) -> DataFrame:
