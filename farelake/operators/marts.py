@@ -154,7 +154,7 @@ def mart_measures(silver: DataFrame) -> DataFrame:
     keys = ["payment_name", "rate_code_name", "distance_bucket", "PU_zone", "DO_zone"]
     sets = [("pickup_month", k) for k in keys]
     return labelled.groupingSets(sets, "pickup_month", *keys).agg(
-        F.grouping_id(*keys).alias("_gid"),
+        F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("total").alias("total_sum"),
         F.count("total").alias("total_n"),
@@ -166,8 +166,9 @@ def mart_measures(silver: DataFrame) -> DataFrame:
 
 
 def _gid(key_index: int, n_keys: int = 5) -> int:
-    # grouping_id sets a bit for every key that is NOT grouped; the first
-    # key is the most significant bit.
+    # grouping_id() sets a bit for every grouping column left out of a set,
+    # the first column (pickup_month, in every set) being the most
+    # significant; the label keys take the low n_keys bits.
     return sum(1 << (n_keys - 1 - i) for i in range(n_keys) if i != key_index)
 
 
