@@ -20,6 +20,8 @@ from farelake.functions.columns import (
     pickup_weekday,
     strip_blanks,
     trip_seconds,
+    wall_clock_instant,
+    instant_wall_clock,
 )
 
 __all__ = [
@@ -41,4 +43,6 @@ __all__ = [
     "pickup_weekday",
     "strip_blanks",
     "trip_seconds",
+    "wall_clock_instant",
+    "instant_wall_clock",
 ]

@@ -134,3 +134,19 @@ def null_if_token(text: str | Column, tokens: Iterable[str] = MISSING_VALUE_TOKE
     """NULL when the text exactly equals a missing-value token, else unchanged."""
     c = _col(text)
     return F.when(~c.isin(*tokens), c)
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """A wall-clock TIMESTAMP_NTZ as the instant it names in UTC, as a
+    TIMESTAMP.  Independent of the session time zone; used where Spark needs
+    a TIMESTAMP, such as a streaming watermark."""
+    secs = F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_seconds(secs)
+
+
+def instant_wall_clock(ts: str | Column) -> Column:
+    """Inverse of ``wall_clock_instant``: the UTC wall clock of an instant."""
+    return F.timestamp_add("SECOND", F.unix_seconds(_col(ts)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
