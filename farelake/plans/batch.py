@@ -72,7 +72,17 @@ def run_silver_job(
     clean = drop_unknown_passengers(bronze).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
     silver = attach_zones(clean, dim).observe(silver_obs, F.count(F.lit(1)).alias("rows"))
     write_files(silver, silver_path, files)
-    return SilverRun(silver_path, int(clean_obs.get["rows"]), int(silver_obs.get["rows"]))
+    return SilverRun(silver_path, _observed_rows(clean_obs, clean), _observed_rows(silver_obs, silver))
+
+
+def _observed_rows(obs: Observation, df: DataFrame) -> int:
+    """Row count observed during the write.  When the optimizer removed the
+    observed branch (an empty zone table empties the join), the count is
+    taken directly instead."""
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        return df.count()
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
