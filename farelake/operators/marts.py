@@ -208,3 +208,8 @@ def marts_from_measures(measures: DataFrame) -> dict[str, DataFrame]:
             mean("tip_sum", "tip_n").alias("avg_tip"), F.col("tip_sum").cast("double").alias("total_tip"),
         ),
     }
+
+
+def compute_marts_single_pass(silver: DataFrame) -> dict[str, DataFrame]:
+    """All five marts from one grouping-sets scan (no checkpoint)."""
+    return marts_from_measures(mart_measures(silver))
