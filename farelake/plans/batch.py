@@ -29,6 +29,16 @@ from farelake.schema import BRONZE_SCHEMA, GOLD_MARTS, PICKUP_TS, SILVER_COLUMNS
 from farelake.session import new_run_dir, shared_root
 from farelake.sinks.files import partition_counts, replace_month_partitions, write_files, write_month_partitions
 from farelake.sources.trips import read_trips
+from farelake.plans.marts import (
+    FARE_BY_DISTANCE_MART_SQL,
+    LOCATION_FREQUENCY_MART_SQL,
+    PAYMENT_TYPE_MART_SQL,
+    RATE_CODE_TYPE_MART_SQL,
+    SILVER_VIEWS,
+    TIP_BY_PAYMENT_MART_SQL,
+)
+from farelake.schema import TRIP_COLUMNS
+from farelake.sql_text import with_views
 
 SILVER_SCHEMA = T.StructType(
     list(BRONZE_SCHEMA.fields)
@@ -188,16 +198,6 @@ def scan_declared_schema_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
-from farelake.plans.marts import (  # noqa: E402
-    FARE_BY_DISTANCE_MART_SQL,
-    LOCATION_FREQUENCY_MART_SQL,
-    PAYMENT_TYPE_MART_SQL,
-    RATE_CODE_TYPE_MART_SQL,
-    SILVER_VIEWS,
-    TIP_BY_PAYMENT_MART_SQL,
-)
-from farelake.schema import TRIP_COLUMNS  # noqa: E402
-from farelake.sql_text import with_views  # noqa: E402
 
 SILVER_ROWS_SQL = with_views(SILVER_VIEWS, "SELECT * FROM silver")
 

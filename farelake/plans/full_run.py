@@ -20,6 +20,10 @@ from farelake.plans.context import TripTables
 from farelake.schema import BRONZE_COLUMNS, SOURCE_FILE
 from farelake.session import new_run_dir
 from farelake.sinks.zone_store import ZoneStore
+from farelake.plans.landing import FIRST_SUCCESS_SQL
+from farelake.operators.zones import ZONE_VIEWS
+from farelake.operators.enrich import SILVER_SQL
+from farelake.sql_text import with_views
 
 
 @dataclass(frozen=True)
@@ -73,10 +77,6 @@ def trips_to_gold_run_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
-from farelake.plans.landing import FIRST_SUCCESS_SQL  # noqa: E402
-from farelake.operators.zones import ZONE_VIEWS  # noqa: E402
-from farelake.operators.enrich import SILVER_SQL  # noqa: E402
-from farelake.sql_text import with_views  # noqa: E402
 
 CHAIN_REPORT_SQL = with_views(ZONE_VIEWS + (("silver", SILVER_SQL), ("landed", FIRST_SUCCESS_SQL)), """
 SELECT l.file_name AS source_file, l.landed_by,

@@ -72,13 +72,26 @@ class BronzeLayout:
         return f"{self.root}/_quarantine"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+def _create_if_absent(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> None:
+    """An empty Parquet table at ``path`` unless one is there ("ignore" mode
+    leaves an existing folder untouched).  A partitioned empty table is a
+    folder without data files."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)
+
+
+def ensure_layout(spark: SparkSession, layout: BronzeLayout) -> None:
+    """Create the bronze data folder, ledger and quarantine when absent."""
+    _create_if_absent(spark, layout.data, LANDED_SCHEMA, SOURCE_FILE)
+    _create_if_absent(spark, layout.ledger, LEDGER_SCHEMA)
+    _create_if_absent(spark, layout.quarantine, QUARANTINE_SCHEMA)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> DataFrame:
+    _create_if_absent(spark, path, schema, partition)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_ledger(spark: SparkSession, layout: BronzeLayout) -> DataFrame:
@@ -87,7 +100,7 @@ def read_ledger(spark: SparkSession, layout: BronzeLayout) -> DataFrame:
 
 def read_landed(spark: SparkSession, layout: BronzeLayout) -> DataFrame:
     """Landed bronze rows: the trip columns, ``source_file`` and ``landed_by``."""
-    return _read_or_empty(spark, layout.data, LANDED_SCHEMA).select(*BRONZE_COLUMNS, "landed_by")
+    return _read_or_empty(spark, layout.data, LANDED_SCHEMA, SOURCE_FILE).select(*BRONZE_COLUMNS, "landed_by")
 
 
 def first_successes(arrivals: DataFrame) -> DataFrame:
@@ -123,6 +136,7 @@ def land_arrivals(
     fetched file, named by ``source_file``.  With ``until`` only arrivals up
     to that time count, as in a run made at that moment."""
     spark = arrivals.sparkSession
+    ensure_layout(spark, layout)
     seen = arrivals if until is None else arrivals.where(F.col("arrived_at") <= F.lit(until))
     ledger = read_ledger(spark, layout)
     new = (

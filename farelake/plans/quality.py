@@ -4,7 +4,6 @@ reference SQL (DuckDB dialect)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.operators import quality as Q
 from farelake.plans.batch import run_silver_job
@@ -184,4 +183,3 @@ LEFT JOIN (SELECT source_file, count(*) AS n FROM trip_records GROUP BY ALL) t O
 GROUP BY a.file_name
 """
 
-__all__ = ["F"]

@@ -9,7 +9,6 @@ nothing), and returns its sink's contents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.plans.context import TripTables
 from farelake.plans.landing import BronzeLayout, landed_file_summary
@@ -17,6 +16,9 @@ from farelake.session import new_run_dir
 from farelake.sources.tables import FILE_ARRIVALS, TRIP_RECORDS
 from farelake.streaming import jobs as S
 from farelake.schema import SILVER_COLUMNS, BRONZE_COLUMNS
+from farelake.plans.batch import SILVER_ROWS_SQL
+from farelake.plans.marts import PAYMENT_TYPE_MART_SQL
+from farelake.plans.landing import LANDED_FILES_SQL
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,6 @@ def stream_file_landing_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
-from farelake.plans.batch import SILVER_ROWS_SQL  # noqa: E402
-from farelake.plans.marts import PAYMENT_TYPE_MART_SQL  # noqa: E402
-from farelake.plans.landing import LANDED_FILES_SQL  # noqa: E402
 
 STREAMED_SILVER_SQL = SILVER_ROWS_SQL
 STREAMED_PAYMENT_TOTALS_SQL = PAYMENT_TYPE_MART_SQL
@@ -103,4 +102,3 @@ FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL
 DISTINCT_TRIP_ROWS_SQL = f"SELECT DISTINCT {', '.join(BRONZE_COLUMNS)} FROM trip_records"
 STREAMED_LANDED_FILES_SQL = LANDED_FILES_SQL
 
-__all__ = ["F"]

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import pytest
 
-from farelake.plans import approx as _approx  # noqa: F401
 from farelake.plans import batch, full_run, incremental, landing, marts, quality, reports, streams, zone_load
 from tests.conftest import duck_for
 from tests.helpers import bag, duck_rows, spark_rows
