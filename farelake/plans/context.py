@@ -14,6 +14,17 @@ from farelake.sources.tables import FILE_ARRIVALS, TRIP_RECORDS, ZONE_LOOKUP, re
 from farelake.sources.trips import read_bronze
 
 
+# Derived zone tables by (application, zone file versions).
+_ZONE_DIMENSIONS: dict[tuple, SizedDimension] = {}
+
+
+def _file_versions(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of every file under ``path``
+    (file metadata only; contents are not read)."""
+    listing = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return tuple(sorted((r[0], r[1], str(r[2])) for r in listing.collect()))
+
+
 class TripTables:
     """Lazily read raw tables under ``data_dir`` and derive silver.
 
@@ -49,11 +60,17 @@ class TripTables:
 
     @cached_property
     def zone_dimension(self) -> SizedDimension:
-        # Derived once and checkpointed to the shared folder, so the size
-        # check and both join roles read a few hundred stored rows instead of
-        # re-deriving them from every delivery.
-        shared_root(self.spark)
-        return sized_dimension(stored_zones(self.zone_rows).checkpoint(eager=True))
+        """The stored zone table, derived once per session and version of the
+        zone_lookup files, checkpointed to the shared folder: the size check
+        and both join roles read a few hundred stored rows instead of
+        re-deriving them from every delivery."""
+        key = (self.spark.sparkContext.applicationId, _file_versions(self.spark, self.path(ZONE_LOOKUP)))
+        cached = _ZONE_DIMENSIONS.get(key)
+        if cached is None:
+            shared_root(self.spark)
+            cached = sized_dimension(stored_zones(self.zone_rows).checkpoint(eager=True))
+            _ZONE_DIMENSIONS[key] = cached
+        return cached
 
     @property
     def zones(self) -> DataFrame:

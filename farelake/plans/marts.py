@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.enrich import SILVER_SQL
+from farelake.functions import pickup_month
 from farelake.operators.marts import MART_BUILDERS, sort_mart
 from farelake.operators.zones import ZONE_VIEWS
 from farelake.plans.context import TripTables
@@ -117,3 +118,45 @@ def clean_row_count(bronze: DataFrame) -> DataFrame:
 def clean_row_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips surviving the passenger-count filter, before zones are joined."""
     return clean_row_count(TripTables(spark, data_dir).bronze)
+
+
+def mart_reconciliation(silver: DataFrame) -> DataFrame:
+    """Per pickup month, silver rows beside the trips each gold mart
+    accounts for (location frequency counts every trip twice, so its total
+    is halved); ``consistent`` is true when all agree.  Built from the same
+    single-scan aggregate the gold job writes (checkpointed once); the silver
+    rows come from a separate count, so the check is independent of it."""
+    from farelake.operators.marts import mart_measures, marts_from_measures
+    from farelake.session import shared_root
+
+    shared_root(silver.sparkSession)
+    m = marts_from_measures(mart_measures(silver).checkpoint(eager=True))
+    totals = [
+        ("payment_type_trips", m["payment_type"], F.sum("count")),
+        ("rate_code_type_trips", m["rate_code_type"], F.sum("count")),
+        ("location_frequency_trips", m["location_frequency"], F.sum("count") / 2),
+        ("fare_by_distance_trips", m["fare_by_distance"], F.sum("trip_count")),
+        ("tip_by_payment_trips", m["tip_by_payment"], F.sum("trip_count")),
+    ]
+    out = silver.groupBy(pickup_month()).agg(F.count(F.lit(1)).alias("silver_rows"))
+    for name, mart, total in totals:
+        per_month = mart.groupBy(F.col("pickup_month").alias("_month")).agg(total.cast("bigint").alias(name))
+        out = out.join(per_month, F.col("pickup_month").eqNullSafe(F.col("_month")), "left").drop("_month")
+    agree = None
+    for name, _, _ in totals:
+        c = F.col(name).eqNullSafe(F.col("silver_rows"))
+        agree = c if agree is None else (agree & c)
+    return out.withColumn("consistent", agree)
+
+
+def mart_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, per month, that every gold mart accounts for every silver trip."""
+    return mart_reconciliation(TripTables(spark, data_dir).silver)
+
+
+MART_RECONCILIATION_SQL = with_views(LABELLED_VIEWS, """
+SELECT pickup_month, count(*) AS silver_rows, count(*) AS payment_type_trips, count(*) AS rate_code_type_trips,
+       count(*) AS location_frequency_trips, count(*) AS fare_by_distance_trips, count(*) AS tip_by_payment_trips,
+       true AS consistent
+FROM labelled GROUP BY ALL
+""")

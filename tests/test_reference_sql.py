@@ -17,6 +17,7 @@ CASES = {
     "fare_by_distance_mart": (marts.fare_by_distance_mart_query, marts.FARE_BY_DISTANCE_MART_SQL),
     "tip_by_payment_mart": (marts.tip_by_payment_mart_query, marts.TIP_BY_PAYMENT_MART_SQL),
     "clean_row_count": (marts.clean_row_count_query, marts.CLEAN_ROW_COUNT_SQL),
+    "mart_reconciliation": (marts.mart_reconciliation_query, marts.MART_RECONCILIATION_SQL),
     "silver": (batch.silver_enrichment_query, batch.SILVER_ROWS_SQL),
     "silver_files": (batch.write_silver_files_query, batch.SILVER_ROWS_SQL),
     "gold_partitions": (batch.gold_marts_refresh_query, batch.GOLD_PARTITION_ROWS_SQL),
