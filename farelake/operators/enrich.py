@@ -63,6 +63,17 @@ def zone_role(zones: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def attach_zone_role(trips: DataFrame, zones: DataFrame | SizedDimension, key: str, prefix: str) -> DataFrame:
+    """Inner-join trips to the zone table on one location column, adding the
+    zone attributes under ``prefix``."""
+    dim = zones if isinstance(zones, SizedDimension) else sized_dimension(zones)
+    role = zone_role(dim.table, prefix)
+    if dim.broadcast:
+        role = F.broadcast(role)
+    joined = trips.join(role, F.col(key) == F.col(f"{prefix}{ZONE_KEY}"))
+    return joined.select(*[F.col(c) for c in trips.columns], *[F.col(f"{prefix}{a}") for a in ZONE_ATTRIBUTES])
+
+
 def attach_zones(trips: DataFrame, zones: DataFrame | SizedDimension) -> DataFrame:
     """Inner-join trips to the zone table as pickup and as dropoff zone.
 

@@ -113,23 +113,28 @@ MART_BUILDERS = {
 }
 
 
-def sort_mart(name: str, mart: DataFrame) -> DataFrame:
-    """The mart in its published order: month ascending (NULL first), then
-    count descending, or avg_tip descending (NULL last), or the bucket label
-    as text; ties broken on the remaining keys."""
+def mart_order(name: str) -> list[F.Column]:
+    """Published order of a mart: month ascending (NULL first), then count
+    descending, or avg_tip descending (NULL last), or the bucket label as
+    text; ties broken on the remaining keys."""
     month = F.col("pickup_month").asc_nulls_first()
     if name in ("payment_type", "rate_code_type"):
         label = MART_KEYS[name][1]
-        return mart.orderBy(month, F.col("count").desc(), F.col(label).asc_nulls_first())
+        return [month, F.col("count").desc(), F.col(label).asc_nulls_first()]
     if name == "location_frequency":
-        return mart.orderBy(month, F.col("count").desc(), F.col("zone_name").asc_nulls_first(), F.col("type").asc())
+        return [month, F.col("count").desc(), F.col("zone_name").asc_nulls_first(), F.col("type").asc()]
     if name == "fare_by_distance":
-        return mart.orderBy(month, F.col("distance_bucket").asc())
+        return [month, F.col("distance_bucket").asc()]
     if name == "tip_by_payment":
-        return mart.orderBy(month, F.col("avg_tip").desc_nulls_last(), F.col("payment_name").asc_nulls_first())
+        return [month, F.col("avg_tip").desc_nulls_last(), F.col("payment_name").asc_nulls_first()]
     raise KeyError(name)
 
 
+def sort_mart(name: str, mart: DataFrame) -> DataFrame:
+    """The mart in its published order (see ``mart_order``)."""
+    return mart.orderBy(*mart_order(name))
+
+
 # Grouping-set ids of all_marts, in the order the sets are declared.
 _SETS = ("payment", "rate_code", "distance", "pickup_zone", "dropoff_zone")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.enrich import SizedDimension, enrich_trips, sized_dimension
 from farelake.operators.zones import normalize_zone_rows, stored_zones
-from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA
+from farelake.schema import BRONZE_COLUMNS
 from farelake.session import shared_root
 from farelake.sources.tables import FILE_ARRIVALS, TRIP_RECORDS, ZONE_LOOKUP, read_table, table_path
 from farelake.sources.trips import read_bronze
@@ -81,4 +81,4 @@ class TripTables:
         return enrich_trips(self.bronze, self.zone_dimension)
 
 
-__all__ = ["TripTables", "BRONZE_SCHEMA"]
+__all__ = ["TripTables"]

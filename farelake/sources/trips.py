@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelake.schema import BRONZE_SCHEMA, SOURCE_FILE, TRIP_SCHEMA
+from farelake.schema import BRONZE_SCHEMA, TRIP_SCHEMA
 
 
 def read_trips(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType = TRIP_SCHEMA) -> DataFrame:

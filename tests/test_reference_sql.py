@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelake.plans import batch, full_run, incremental, landing, marts, quality, reports, streams, zone_load
+from farelake.plans import batch, building_blocks, full_run, incremental, landing, marts, quality, reports, streams, zone_load
 from tests.conftest import duck_for
 from tests.helpers import bag, duck_rows, spark_rows
 
@@ -70,6 +70,17 @@ CASES = {
     "stream_zone_hours": (streams.stream_zone_activity_windows_query, streams.ZONE_HOUR_COUNTS_SQL),
     "stream_dedupe": (streams.stream_dedupe_trips_query, streams.DISTINCT_TRIP_ROWS_SQL),
     "stream_landing": (streams.stream_file_landing_query, streams.STREAMED_LANDED_FILES_SQL),
+    "glob_scan": (building_blocks.scan_parquet_glob_query, building_blocks.SILVER_GLOB_SQL),
+    "passenger_filter": (building_blocks.filter_not_null_query, building_blocks.FILTER_NOT_NULL_SQL),
+    "pickup_zone_join": (building_blocks.join_pickup_zone_query, building_blocks.JOIN_PICKUP_ZONE_SQL),
+    "trip_ends": (building_blocks.union_trip_ends_query, building_blocks.UNION_TRIP_ENDS_SQL),
+    "order_month_count": (building_blocks.sort_month_count_query, building_blocks.SORT_MONTH_COUNT_SQL),
+    "order_month_label": (building_blocks.sort_month_label_query, building_blocks.SORT_MONTH_LABEL_SQL),
+    "order_month_avg_tip": (building_blocks.sort_month_avg_tip_query, building_blocks.SORT_MONTH_AVG_TIP_SQL),
+    "month_key": (building_blocks.month_bucket_query, building_blocks.MONTH_BUCKET_SQL),
+    "payment_labels": (building_blocks.decode_payment_type_query, building_blocks.DECODE_PAYMENT_TYPE_SQL),
+    "rate_code_labels": (building_blocks.decode_rate_code_query, building_blocks.DECODE_RATE_CODE_SQL),
+    "distance_labels": (building_blocks.distance_bucket_query, building_blocks.DISTANCE_BUCKET_SQL),
 }
 
 # The odd-rows folder is checked for the queries whose semantics the odd
@@ -79,7 +90,8 @@ ODD_CASES = [
     "clean_row_count", "silver", "zone_load", "zone_upsert", "zone_history", "zone_changes",
     "zone_collisions", "monthly_revenue", "top_pairs", "zone_rank", "rolling_borough", "zone_mom",
     "quarantine", "quality_report", "duplicates", "dedupe_silver", "orphans", "refunds",
-    "arrival_audit", "landing", "chain",
+    "arrival_audit", "landing", "chain", "passenger_filter", "payment_labels", "rate_code_labels",
+    "distance_labels", "month_key",
 ]
 
 
