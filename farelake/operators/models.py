@@ -91,7 +91,7 @@ def eligible_fares(silver: DataFrame) -> DataFrame:
 
 
 def train_gbt_regressor(train: DataFrame, features: tuple[str, ...], label: str, loss: str = "absolute",
-                        max_iter: int = 15, max_depth: int = 5) -> PipelineModel:
+                        max_iter: int = 10, max_depth: int = 5) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction", lossType=loss,
                        maxIter=max_iter, maxDepth=max_depth, maxBins=64, stepSize=0.3, seed=7)
@@ -144,7 +144,7 @@ def tip_classifier(silver: DataFrame, train_months=("2024-01", "2024-02"), score
         "tipped", (F.col("tip_amount") > 0).cast("double")
     )
     assembler = VectorAssembler(inputCols=list(TIP_FEATURES), outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="tipped", maxIter=15, maxDepth=5, maxBins=64, seed=7)
+    gbt = GBTClassifier(featuresCol="features", labelCol="tipped", maxIter=10, maxDepth=5, maxBins=64, seed=7)
     model = Pipeline(stages=[assembler, gbt]).fit(rows.where(_months(*train_months)))
     scored = model.transform(rows.where(_months(*score_months)))
     return scored.select(

@@ -37,7 +37,7 @@ def normalize_zone_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def delivery_verdicts(rows: DataFrame) -> DataFrame:
+def delivery_key_checks(rows: DataFrame) -> DataFrame:
     """One row per delivery: ``accepted`` is false when any key is invalid,
     with the number of rows and of invalid keys."""
     return rows.groupBy("delivery").agg(
@@ -89,11 +89,11 @@ def rows_to_insert(delivery_rows: DataFrame, stored: DataFrame) -> DataFrame:
     that the stored table does not hold; nothing from a rejected delivery.
 
     ``delivery_rows`` are normalised rows of one or more deliveries, each
-    judged on its own against ``stored``."""
-    verdicts = delivery_verdicts(delivery_rows).where("accepted").select("delivery")
+    checked on its own against ``stored``."""
+    accepted = delivery_key_checks(delivery_rows).where("accepted").select("delivery")
     firsts = first_row_per_key(delivery_rows)
     fresh = firsts.join(stored.select(ZONE_KEY), ZONE_KEY, "left_anti")
-    return fresh.join(F.broadcast(verdicts), "delivery").select(ZONE_KEY, "line_no", *ZONE_ATTRIBUTES)
+    return fresh.join(F.broadcast(accepted), "delivery").select(ZONE_KEY, "line_no", *ZONE_ATTRIBUTES)
 
 
 def upserted_zones(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ so loading a delivery again adds nothing.
 ``upsert_zone_deliveries`` is the variant in which each accepted delivery
 overwrites the attributes of keys already stored.
 
-Only per-delivery verdicts (one small row per delivery) reach the Spark
+Only per-delivery key checks (one small row per delivery) reach the Spark
 driver; the rows themselves stay in Spark jobs.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.zones import (
     ZONE_COLUMNS,
-    delivery_verdicts,
+    delivery_key_checks,
     first_row_per_key,
     ignored_zone_changes,
     normalize_zone_rows,
@@ -53,8 +53,8 @@ class DeliveryReport:
     written: int
 
 
-def _verdicts(rows: DataFrame) -> list:
-    return delivery_verdicts(rows).orderBy("delivery").collect()
+def _key_checks(rows: DataFrame) -> list:
+    return delivery_key_checks(rows).orderBy("delivery").collect()
 
 
 def load_zone_deliveries(store: ZoneStore, raw: DataFrame) -> list[DeliveryReport]:
@@ -66,7 +66,7 @@ def load_zone_deliveries(store: ZoneStore, raw: DataFrame) -> list[DeliveryRepor
     rows = normalize_zone_rows(raw)
     store.create_if_absent()
     reports = []
-    for v in _verdicts(rows):
+    for v in _key_checks(rows):
         if not v["accepted"]:
             log.warning("zone delivery %s rejected: %s of %s keys are empty or not integers",
                         v["delivery"], v["invalid_keys"], v["rows"])
@@ -92,7 +92,7 @@ def upsert_zone_deliveries(store: ZoneStore, raw: DataFrame) -> list[DeliveryRep
     rows = normalize_zone_rows(raw)
     store.create_if_absent()
     reports = []
-    for v in _verdicts(rows):
+    for v in _key_checks(rows):
         if not v["accepted"]:
             log.warning("zone delivery %s rejected: %s of %s keys are empty or not integers",
                         v["delivery"], v["invalid_keys"], v["rows"])
@@ -137,13 +137,25 @@ def read_zone_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+class ZoneTableChangedError(RuntimeError):
+    """Creating an existing zone table altered its rows."""
+
+
 def create_zone_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the zone namespace and table when absent and return its rows;
-    a second call leaves the table as the first left it."""
+    """Create the zone namespace and table in a new store (empty), load the
+    folder's zone deliveries, then create-if-absent again: the existing
+    table must come back with exactly the rows it held.  Returns them."""
     store = new_catalog_store(spark, "zone_create")
     store.create_if_absent()
+    if store.read().limit(1).count():
+        raise ZoneTableChangedError("a newly created zone table is not empty")
+    load_zone_deliveries(store, TripTables(spark, data_dir).zone_lookup)
+    before = store.read().checkpoint(eager=True)
     store.create_if_absent()
-    return store.read()
+    after = store.read()
+    if before.exceptAll(after).limit(1).count() or after.exceptAll(before).limit(1).count():
+        raise ZoneTableChangedError("create-if-absent changed the existing zone table")
+    return after
 
 
 def normalize_missing_tokens_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,12 +212,6 @@ SELECT * EXCLUDE (rn) FROM (
 
 STORED_ZONE_TABLE_SQL = with_views(ZONE_VIEWS, "SELECT * FROM zones")
 
-EMPTY_ZONE_TABLE_SQL = """
-SELECT CAST(NULL AS INTEGER) AS locationid, CAST(NULL AS VARCHAR) AS borough,
-       CAST(NULL AS VARCHAR) AS zone, CAST(NULL AS VARCHAR) AS service_zone
-WHERE false
-"""
-
 NORMALIZED_ZONE_ROWS_QUERY_SQL = with_views(ZONE_VIEWS[:1], "SELECT * FROM normalized_zone_rows")
 
 FIRST_LINE_PER_DELIVERY_KEY_SQL = with_views(ZONE_VIEWS[:1], """

@@ -113,3 +113,18 @@ def test_money_sums_are_exact_to_the_cent(spark):
     assert df.agg(exact_sum("m")).first()[0] == 0.6
     empty = df.where(F.col("m").isNull())
     assert empty.agg(exact_sum("m")).first()[0] is None
+
+
+def test_zone_table_over_the_broadcast_limit_joins_without_the_hint(spark):
+    from farelake.operators.enrich import sized_dimension
+
+    rows = []
+    for p, pc, dist, rc, pu, do, pay, fare, tip, total in TRIPS:
+        rows.append((N, ts(p), N, pc, dist, rc, N, pu, do, pay, fare, N, N, tip, N, N, total, N, N, "f"))
+    trips = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    zones = spark.createDataFrame(ZONES, ZONE_SCHEMA)
+    small = sized_dimension(zones)
+    large = sized_dimension(zones, max_broadcast_rows=2)
+    assert small.broadcast and not large.broadcast and large.rows == 4
+    got = sorted(map(tuple, enrich_trips(trips, large).collect()), key=str)
+    assert got == sorted(map(tuple, enrich_trips(trips, small).collect()), key=str)

@@ -1,4 +1,4 @@
-"""Models judged on held-out months against simple baselines."""
+"""Models checked on held-out months against simple baselines."""
 
 from __future__ import annotations
 

@@ -27,7 +27,7 @@ CASES = {
     "zone_upsert": (zone_load.zone_table_upsert_query, zone_load.UPSERTED_ZONE_TABLE_SQL),
     "zone_upsert_declarative": (zone_load.upserted_zone_table_query, zone_load.UPSERTED_ZONE_TABLE_SQL),
     "zone_read": (zone_load.read_zone_table_query, zone_load.STORED_ZONE_TABLE_SQL),
-    "zone_create": (zone_load.create_zone_table_query, zone_load.EMPTY_ZONE_TABLE_SQL),
+    "zone_create": (zone_load.create_zone_table_query, zone_load.STORED_ZONE_TABLE_SQL),
     "zone_normalize": (zone_load.normalize_missing_tokens_query, zone_load.NORMALIZED_ZONE_ROWS_QUERY_SQL),
     "zone_first_wins": (zone_load.dedupe_zone_first_wins_query, zone_load.FIRST_LINE_PER_DELIVERY_KEY_SQL),
     "zone_inserts": (zone_load.zone_rows_to_insert_query, zone_load.DELIVERY_3_INSERTS_SQL),

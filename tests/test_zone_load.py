@@ -60,8 +60,8 @@ def test_rejected_delivery_stores_nothing_and_later_ones_apply(spark, tmp_path):
     store = _store(spark, tmp_path)
     raw = spark.createDataFrame(FIRST + BAD + LATER, RAW)
     reports = load_zone_deliveries(store, raw)
-    verdict = {r.delivery: r.accepted for r in reports}
-    assert verdict == {1: True, 3: False, 4: True}
+    accepted = {r.delivery: r.accepted for r in reports}
+    assert accepted == {1: True, 3: False, 4: True}
     keys = [r[0] for r in _rows(store.read())]
     assert keys == [1, 2, 3, 4, 7]
     assert [r for r in reports if r.delivery == 3][0].invalid_keys == 2
