@@ -16,7 +16,9 @@ from farelake.plans.context import TripTables
 
 @pytest.fixture(scope="module")
 def silver(spark, small_dir):
-    return TripTables(spark, small_dir).silver.cache()
+    cached = TripTables(spark, small_dir).silver.cache()
+    yield cached
+    cached.unpersist()
 
 
 def _rank_ok(values, q, p, slack=0.01):
