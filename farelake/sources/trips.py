@@ -10,7 +10,6 @@ the declared schema, checking that the casts are exact.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +62,49 @@ def _conform_column(physical: T.DataType, declared: T.DataType, name: str, path_
     raise SchemaDriftError(f"{path_hint}: column {name} is {physical.simpleString()}, declared {declared.simpleString()}")
 
 
-def _files_of(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    return sorted(spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                  .option("recursiveFileLookup", "true").load(*paths).select("path").distinct()
-                  .toPandas()["path"])
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Parquet files under ``paths`` as a DataFrame of ``path`` (file
+    metadata only; contents are not read)."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true").load(*paths).select("path").distinct())
+
+
+def _footer_signatures(batches):
+    """Per file, a signature of its physical Parquet schema, read from the
+    footer in the task (pyarrow); NULL when the file system is not one
+    pyarrow can open from the URI."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    for pdf in batches:
+        sigs = []
+        for path in pdf["path"]:
+            try:
+                uri = "file:///" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+                fs, inner = pafs.FileSystem.from_uri(uri)
+                schema = pq.read_schema(inner, filesystem=fs).remove_metadata()
+                sigs.append("|".join(f"{f.name}:{f.type}" for f in schema))
+            except Exception:
+                sigs.append(None)
+        yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
+
+
+def _files_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """Files grouped by physical schema.  Footers are read in parallel
+    tasks; only (signature, file) metadata reaches the Spark driver."""
+    listing = _listing(spark, paths)
+    signed = listing.mapInPandas(_footer_signatures, "path string, signature string")
+    rows = signed.groupBy("signature").agg(F.sort_array(F.collect_list("path")).alias("files")).collect()
+    groups: dict[str, list[str]] = {}
+    for r in rows:
+        if r["signature"] is None:
+            # Files pyarrow cannot open: one footer read each, by Spark.
+            for f in r["files"]:
+                groups.setdefault("spark:" + spark.read.parquet(f).schema.json(), []).append(f)
+        else:
+            groups[r["signature"]] = list(r["files"])
+    return groups
 
 
 def read_drifting_trips(
@@ -78,21 +116,18 @@ def read_drifting_trips(
     """Rows of every Parquet file under ``paths`` in the declared schema,
     whatever types and name spellings each file uses.
 
-    Files are grouped by physical schema (only file metadata reaches the
-    Spark driver); each group is one scan.  Whole-number doubles become the
+    Files are grouped by physical schema, read from their footers in
+    parallel tasks (only file metadata reaches the Spark driver); each group
+    is one scan.  Whole-number doubles become the
     same integer.  With ``validate`` a value that a cast would alter fails
     the scan instead of being returned altered.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    groups: dict[str, list[str]] = defaultdict(list)
-    schemas: dict[str, T.StructType] = {}
-    for f in _files_of(spark, paths):
-        s = spark.read.parquet(f).schema
-        key = s.json()
-        groups[key].append(f)
-        schemas[key] = s
+    groups = _files_by_schema(spark, paths)
     if not groups:
         return spark.createDataFrame([], schema)
+    # One footer per distinct physical schema gives its Spark types.
+    schemas = {key: spark.read.parquet(files[0]).schema for key, files in groups.items()}
     parts = []
     for key, files in groups.items():
         physical = {f.name.lower(): f for f in schemas[key].fields}
