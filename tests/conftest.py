@@ -51,6 +51,19 @@ def odd_dir(data_root) -> str:
     return path
 
 
+@pytest.fixture(scope="session")
+def odd_trips_dir(odd_dir, small_dir, tmp_path_factory) -> str:
+    """The odd trips and download log with the small folder's zone
+    deliveries (whose keys are valid), so odd trips reach silver."""
+    import shutil
+
+    folder = tmp_path_factory.mktemp("odd_trips")
+    shutil.copy(f"{odd_dir}/trip_records.parquet", folder / "trip_records.parquet")
+    shutil.copy(f"{odd_dir}/file_arrivals.parquet", folder / "file_arrivals.parquet")
+    shutil.copy(f"{small_dir}/zone_lookup.parquet", folder / "zone_lookup.parquet")
+    return str(folder)
+
+
 def duck_for(folder: str):
     con = duckdb.connect()
     for t in ("trip_records", "zone_lookup", "file_arrivals"):

@@ -111,3 +111,16 @@ def test_matches_reference_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+# Queries over the odd trips with zones that load, so NULL ids, repeats and
+# odd values flow through enrichment, marts and reports.
+ODD_TRIP_CASES = [
+    name for name in sorted(CASES)
+    if not name.startswith(("zone_", "stream_", "gold_", "silver_files", "incremental", "glob"))
+]
+
+
+@pytest.mark.parametrize("name", ODD_TRIP_CASES)
+def test_matches_reference_sql_on_odd_trips(spark, odd_trips_dir, name):
+    _check(spark, odd_trips_dir, name)
