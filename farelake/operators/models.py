@@ -9,6 +9,7 @@ trees elsewhere), trained distributed over all training rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,6 +32,26 @@ from farelake.schema import AIRPORT_SERVICE_ZONE, DROPOFF_TS, PICKUP_TS
 
 SENTINEL = -1.0
 
+log = logging.getLogger(__name__)
+
+
+def _fit_or_constant(pipeline: Pipeline, train: DataFrame, what: str):
+    """Fit ``pipeline``; with no training rows there is nothing to learn, so
+    a warning is logged and ``None`` is returned (callers then predict a
+    constant 0)."""
+    if train.limit(1).count() == 0:
+        log.warning("no training rows for the %s; predicting 0", what)
+        return None
+    return pipeline.fit(train)
+
+
+def _predict(model, rows: DataFrame) -> DataFrame:
+    if model is None:
+        return rows.withColumn("prediction", F.lit(0.0)).withColumn(
+            "probability", F.lit(None)
+        )
+    return model.transform(rows)
+
 
 def _num(c: F.Column) -> F.Column:
     return F.when(is_finite(c), c.cast("double")).otherwise(F.lit(SENTINEL))
@@ -95,13 +116,13 @@ def train_gbt_regressor(train: DataFrame, features: tuple[str, ...], label: str,
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction", lossType=loss,
                        maxIter=max_iter, maxDepth=max_depth, maxBins=64, stepSize=0.3, seed=7)
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+    return _fit_or_constant(Pipeline(stages=[assembler, gbt]), train, f"{label} model")
 
 
 @dataclass(frozen=True)
 class FareModelResult:
     scored: DataFrame
-    model: PipelineModel
+    model: PipelineModel | None
 
 
 def fare_model(silver: DataFrame, train_months=("2024-01", "2024-02"), score_months=("2024-03",)) -> FareModelResult:
@@ -110,8 +131,8 @@ def fare_model(silver: DataFrame, train_months=("2024-01", "2024-02"), score_mon
     rows = fare_features(trip_features(eligible_fares(silver)))
     assembler = VectorAssembler(inputCols=list(FARE_FEATURES), outputCol="features")
     huber = LinearRegression(featuresCol="features", labelCol="fare_amount", loss="huber", maxIter=100, regParam=0.0)
-    model = Pipeline(stages=[assembler, huber]).fit(rows.where(_months(*train_months)))
-    scored = model.transform(rows.where(_months(*score_months))).select(
+    model = _fit_or_constant(Pipeline(stages=[assembler, huber]), rows.where(_months(*train_months)), "fare model")
+    scored = _predict(model, rows.where(_months(*score_months))).select(
         PICKUP_TS, "PULocationID", "DOLocationID", "trip_distance", "fare_amount",
         F.col("prediction").alias("predicted_fare"),
     )
@@ -126,7 +147,7 @@ def duration_model(silver: DataFrame, train_months=("2024-01", "2024-02"), score
     distance; trained on trips with a positive duration under six hours."""
     rows = trip_features(silver).where((F.col("f_minutes") > 0) & (F.col("f_minutes") < 360))
     model = train_gbt_regressor(rows.where(_months(*train_months)), DURATION_FEATURES, "f_minutes")
-    return model.transform(rows.where(_months(*score_months))).select(
+    return _predict(model, rows.where(_months(*score_months))).select(
         PICKUP_TS, "PULocationID", "DOLocationID", "trip_distance", F.col("f_minutes").alias("minutes"),
         F.col("prediction").alias("predicted_minutes"),
     )
@@ -145,13 +166,14 @@ def tip_classifier(silver: DataFrame, train_months=("2024-01", "2024-02"), score
     )
     assembler = VectorAssembler(inputCols=list(TIP_FEATURES), outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="tipped", maxIter=10, maxDepth=5, maxBins=64, seed=7)
-    model = Pipeline(stages=[assembler, gbt]).fit(rows.where(_months(*train_months)))
-    scored = model.transform(rows.where(_months(*score_months)))
+    model = _fit_or_constant(Pipeline(stages=[assembler, gbt]), rows.where(_months(*train_months)), "tip model")
+    scored = _predict(model, rows.where(_months(*score_months)))
+    probability = (F.element_at(_vector_to_array("probability"), 2) if model is not None else F.lit(0.0))
     return scored.select(
         PICKUP_TS, "PULocationID", "DOLocationID", "trip_distance", "fare_amount",
         F.col("tipped").cast("boolean").alias("tipped"),
         F.col("prediction").cast("boolean").alias("predicted_tipped"),
-        F.element_at(_vector_to_array("probability"), 2).alias("tip_probability"),
+        probability.cast("double").alias("tip_probability"),
     )
 
 
