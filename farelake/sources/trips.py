@@ -69,32 +69,33 @@ def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             .option("recursiveFileLookup", "true").load(*paths).select("path").distinct())
 
 
-def _footer_signatures(batches):
-    """Per file, a signature of its physical Parquet schema, read from the
-    footer in the task (pyarrow); NULL when the file system is not one
-    pyarrow can open from the URI."""
-    import pandas as pd
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        sigs = []
-        for path in pdf["path"]:
-            try:
-                uri = "file:///" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
-                fs, inner = pafs.FileSystem.from_uri(uri)
-                schema = pq.read_schema(inner, filesystem=fs).remove_metadata()
-                sigs.append("|".join(f"{f.name}:{f.type}" for f in schema))
-            except Exception:
-                sigs.append(None)
-        yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
-
-
 def _files_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
     """Files grouped by physical schema.  Footers are read in parallel
-    tasks; only (signature, file) metadata reaches the Spark driver."""
+    tasks (pyarrow; a file system pyarrow cannot open from the URI gives a
+    NULL signature); only (signature, file) metadata reaches the Spark
+    driver."""
+
+    def footer_signatures(batches):
+        # Defined here so it is shipped to the tasks by value and needs only
+        # pandas and pyarrow there, not this package.
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            sigs = []
+            for path in pdf["path"]:
+                try:
+                    uri = "file:///" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+                    fs, inner = pafs.FileSystem.from_uri(uri)
+                    schema = pq.read_schema(inner, filesystem=fs).remove_metadata()
+                    sigs.append("|".join(f"{f.name}:{f.type}" for f in schema))
+                except Exception:
+                    sigs.append(None)
+            yield pd.DataFrame({"path": pdf["path"], "signature": sigs})
+
     listing = _listing(spark, paths)
-    signed = listing.mapInPandas(_footer_signatures, "path string, signature string")
+    signed = listing.mapInPandas(footer_signatures, "path string, signature string")
     rows = signed.groupBy("signature").agg(F.sort_array(F.collect_list("path")).alias("files")).collect()
     groups: dict[str, list[str]] = {}
     for r in rows:
