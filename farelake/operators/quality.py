@@ -69,23 +69,28 @@ def duplicate_rows(bronze: DataFrame) -> DataFrame:
 
 
 def trip_quality_report(bronze: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per landed file, rows breaking each rule.  A row may break several."""
-    flagged = with_zone_flags(bronze, zones)
+    """Per landed file, rows breaking each rule.  A row may break several.
+
+    One scan: bronze is first grouped by every column (copies collapse
+    map-side), every rule is a predicate on a distinct row weighted by its
+    copies, and the distinct rows per file give the repeats."""
+    counted = with_zone_flags(exact_row_counts(bronze), zones)
     pickup, dropoff, dist = F.col(PICKUP_TS), F.col(DROPOFF_TS), F.col("trip_distance")
-    rules = flagged.groupBy(SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("passenger_count").isNull()).alias("null_passenger_count"),
-        F.count_if(pickup.isNull()).alias("null_pickup_time"),
-        F.count_if(pickup.isNotNull() & ~month_bucket(pickup).eqNullSafe(file_month())).alias("outside_file_month"),
-        F.count_if(dropoff <= pickup).alias("dropoff_not_after_pickup"),
-        F.count_if(dist.isNull() | F.isnan(dist) | (dist <= 0)).alias("bad_distance"),
-        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
-        F.count_if(~F.col("_pu_known") | ~F.col("_do_known")).alias("unknown_zone"),
-    )
-    distinct = exact_row_counts(bronze).groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_distinct"))
-    return rules.join(distinct, SOURCE_FILE, "left").select(
-        *[c for c in rules.columns],
-        (F.col("rows") - F.coalesce(F.col("_distinct"), F.lit(0))).alias("repeated_rows"),
+    copies = F.col("copies")
+
+    def rows_where(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("bigint")
+
+    return counted.groupBy(SOURCE_FILE).agg(
+        F.sum(copies).cast("bigint").alias("rows"),
+        rows_where(F.col("passenger_count").isNull()).alias("null_passenger_count"),
+        rows_where(pickup.isNull()).alias("null_pickup_time"),
+        rows_where(pickup.isNotNull() & ~month_bucket(pickup).eqNullSafe(file_month())).alias("outside_file_month"),
+        rows_where(dropoff <= pickup).alias("dropoff_not_after_pickup"),
+        rows_where(dist.isNull() | F.isnan(dist) | (dist <= 0)).alias("bad_distance"),
+        rows_where(F.col("total_amount") < 0).alias("negative_total"),
+        rows_where(~F.col("_pu_known") | ~F.col("_do_known")).alias("unknown_zone"),
+        (F.sum(copies) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
 
 
