@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import quality as Q
+from farelake.operators.enrich import enrich_trips
 from farelake.plans.batch import run_silver_job
 from farelake.plans.context import TripTables
 from farelake.plans.marts import SILVER_VIEWS
@@ -47,9 +48,18 @@ def duplicate_trip_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.duplicate_rows(TripTables(spark, data_dir).bronze)
 
 
+def dedupe_silver(bronze: DataFrame, zones) -> DataFrame:
+    """Distinct silver rows.  The zone attributes are a function of the two
+    location ids, so collapsing repeats among the clean bronze rows before
+    the (broadcast) zone joins gives the same rows while the shuffle carries
+    only the trip columns."""
+    return enrich_trips(bronze.select(*BRONZE_COLUMNS).distinct(), zones).select(*SILVER_COLUMNS)
+
+
 def dedupe_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with exact repeated rows collapsed to one."""
-    return TripTables(spark, data_dir).silver.select(*SILVER_COLUMNS).distinct()
+    tables = TripTables(spark, data_dir)
+    return dedupe_silver(tables.bronze, tables.zone_dimension)
 
 
 def orphan_location_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
