@@ -15,8 +15,9 @@ tip_by_payment      payment_name     trip_count, avg_tip, total_tip
 
 Counts count rows; sums and means skip NULLs and are exact to the cent.
 Every aggregation is partial-then-final, so a hot month or label is reduced
-map-side.  ``all_marts`` computes all five from one scan of silver with
-grouping sets; the single-mart functions are for direct use.
+map-side.  ``mart_measures`` computes all five from one scan of silver with
+grouping sets (split by ``marts_from_measures``); the single-mart functions
+are for direct use.
 """
 
 from __future__ import annotations
@@ -135,10 +136,6 @@ def sort_mart(name: str, mart: DataFrame) -> DataFrame:
     return mart.orderBy(*mart_order(name))
 
 
-# Grouping-set ids of all_marts, in the order the sets are declared.
-_SETS = ("payment", "rate_code", "distance", "pickup_zone", "dropoff_zone")
-
-
 def mart_measures(silver: DataFrame) -> DataFrame:
     """One scan of silver aggregated under five grouping sets at once:
     (month, payment_name), (month, rate_code_name), (month, distance_bucket),
