@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
@@ -41,6 +41,8 @@ SYMBOLS = 64
 #: when those pairs are at most this many times the classes, or when a round that
 #: compares each class with one other per key no longer halves them.
 ROUND_GROWTH = 4
+#: Up to this many document ids (16 MB) are broadcast to select their texts.
+BROADCAST_IDS = 1_000_000
 
 _FACTORS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mixed(np.arange(1001, SYMBOLS + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -77,9 +79,9 @@ def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A class is named by two sums over its set, 126 bits in all.
             both = (int(mixed(shingles).sum()) >> 1, int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()) >> 1)
             classes.append(f"{both[0]:016x}{both[1]:016x}" if len(shingles) else None)
-            signatures.append(signature(shingles).tobytes() if len(shingles) else None)
+            signatures.append(signature(shingles).view(np.int64) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.string()), pa.array(signatures, pa.binary())],
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.string()), pa.array(signatures, pa.list_(pa.int64()))],
             names=["doc_id", "n_shingles", "class", "signature"])
 
 
@@ -98,7 +100,7 @@ def _chunk_keys(distance: int):
             ids = batch.column("id").to_numpy()
             if not len(ids):
                 continue
-            symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint8)
+            symbols = batch.column("signature").flatten().to_numpy().view(np.uint8)
             symbols = symbols.reshape(len(ids), SYMBOLS).astype(np.uint64) + np.uint64(1)
             out = np.empty((len(weights), len(ids)), dtype=np.uint64)
             for k, (first, last, left_out, row) in enumerate(weights):
@@ -109,17 +111,17 @@ def _chunk_keys(distance: int):
     return keys
 
 
-def _close_signatures(distance: int):
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            sides = [np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, SYMBOLS)
-                     for c in ("signature_a", "signature_b")]
-            near = (sides[0] != sides[1]).sum(axis=1) <= distance
-            yield batch.select(["a", "b"]).filter(pa.array(near))
-
-    return close
+def _distance(one: str, other: str) -> Column:
+    """Symbols in which two signatures differ.  A signature is an array of
+    longs of eight one-byte symbols; in their exclusive or, each byte's bits
+    are folded onto its lowest, and those are counted."""
+    total = F.lit(0)
+    for k in range(SYMBOLS // 8):
+        bits = F.col(one)[k].bitwiseXOR(F.col(other)[k])
+        for shift in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return total
 
 
 def _similar_sets(percent: int):
@@ -140,17 +142,18 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent:
     close = (
         pairs.join(sides["a"], "a").join(sides["b"], "b")
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .mapInArrow(_close_signatures(radius(percent / 100)), "a long, b long")
+        .where(_distance("signature_a", "signature_b") <= radius(percent / 100)).select("a", "b")
     )
     close = tables.save(close)
-    wanted = close.select(F.col("a").alias("id")).unionByName(close.select(F.col("b").alias("id"))).distinct()
-    some = tables.save(texts.join(wanted, "id", "left_semi"))
+    wanted = tables.save(close.select(F.col("a").alias("id")).unionByName(close.select(F.col("b").alias("id"))).distinct())
+    # Few ids go to the texts; many would have to meet them in a shuffle.
+    some = tables.save(texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "id", "left_semi"))
     links = tables.save(
         close.join(some.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(some.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .mapInArrow(_similar_sets(percent), "a long, b long")
     )
-    tables.drop(close, some)
+    tables.drop(close, wanted, some)
     return links
 
 
@@ -171,7 +174,7 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80) -> DataF
     tables = RunTables(spark, "near-duplicates")
     percent = similarity_percent
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = tables.save(documents.mapInArrow(_signed_sets, "doc_id long, n_shingles long, class string, signature binary"))
+    signed = tables.save(documents.mapInArrow(_signed_sets, "doc_id long, n_shingles long, class string, signature array<long>"))
 
     # A class is known by its smallest document from here on.
     classes = tables.save(
@@ -203,8 +206,10 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80) -> DataF
         # apart have to be compared one by one.
         last_round = pairs_left <= ROUND_GROWTH * rows or pairs_left > pairs_before / 2
         if last_round:
-            other = left.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-            pairs = left.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != component_b")
+            signed_left = left.join(classes.select("id", "signature"), "id")
+            other = signed_left.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("signature").alias("signature_b"))
+            pairs = signed_left.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != component_b").where(
+                _distance("signature", "signature_b") <= radius(percent / 100))
         else:
             centres = left.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
             pairs = left.join(centres, "key").where("component != centre.component").select(
