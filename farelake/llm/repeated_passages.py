@@ -36,9 +36,11 @@ from farelake.sources.tables import read_table
 
 WINDOW = 50
 GRAM = 20
-#: Blocks that a task sorts at once, and text bytes per part of the merge.
-RUN_BLOCKS = 1_000_000
-PART_BYTES = 24 << 20
+#: Blocks that a task sorts at once, text bytes per part of the merge, and
+#: parts that a task merges one after the other.
+RUN_BLOCKS = 400_000
+PART_BYTES = 6 << 20
+TASK_PARTS = 8
 #: Up to this many documents' spans are sent to the texts; more meet them in a shuffle.
 BROADCAST_DOCUMENTS = 1_000_000
 
@@ -136,20 +138,43 @@ def _found(documents, begins, ends, anchors=None, distances=None) -> pa.RecordBa
         names=["doc_id", "begin", "finish", "anchor", "distance"])
 
 
+def _dealt(runs: DataFrame, parts: int) -> DataFrame:
+    """Bring the runs of a part together, parts in turn within a task."""
+    return runs.repartitionById(-(-parts // TASK_PARTS), F.floor(F.col("part") / TASK_PARTS).cast("int")).sortWithinPartitions("part")
+
+
+def _parts(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[list[dict]]:
+    """The rows of each part; they arrive sorted by part."""
+    rows: list[dict] = []
+    for batch in batches:
+        for row in batch.select(["part", *columns]).to_pylist():
+            if rows and rows[0]["part"] != row["part"]:
+                yield rows
+                rows = []
+            rows.append(row)
+    if rows:
+        yield rows
+
+
+_RUN_COLUMNS = ("anchors", "contents", "documents", "starts", "sizes")
+
+
 def _merged_blocks(window: int):
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = []
-        for batch in batches:
-            covered = batch.filter(batch.column("doc_id").is_valid())
-            if covered.num_rows:
-                yield _found(*(covered.column(c) for c in ("doc_id", "begin", "finish")))
-            for row in batch.filter(batch.column("anchors").is_valid()).select(["anchors", "contents", "documents", "starts", "sizes"]).to_pylist():
-                steps, *rest = map(_from_planes, row.values())
-                runs.append((np.cumsum(steps), *rest))
-        if not runs:
-            return
+        for rows in _parts(batches, ("doc_id", "begin", "finish", *_RUN_COLUMNS)):
+            covered = [(r["doc_id"], r["begin"], r["finish"]) for r in rows if r["doc_id"] is not None]
+            if covered:
+                yield _found(*np.array(covered).T)
+            runs = [[_from_planes(r[c]) for c in _RUN_COLUMNS] for r in rows if r["doc_id"] is None]
+            rows.clear()
+            if runs:
+                yield from merged_part(runs)
+
+    def merged_part(runs: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
+            run[0] = np.cumsum(run[0])
         anchors, contents, documents, starts, sizes = (np.concatenate(x) for x in zip(*runs))
-        del runs
+        runs.clear()
         order, new_anchor, new, first = _sorted_classes(anchors, contents, documents, starts)
         anchors, documents, starts, sizes = (x[order] for x in (anchors, documents, starts, sizes))
         copied = documents > first
@@ -214,7 +239,10 @@ def _group_spans(group: list[tuple[bytes, int, int]], window: int) -> Iterator[t
 
 def _merged_suffixes(window: int, gram: int):
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = [_entries(row) for batch in batches for row in batch.to_pylist()]
+        for rows in _parts(batches, _SUFFIX_COLUMNS):
+            yield from merged_part([_entries(row) for row in rows])
+
+    def merged_part(runs: list[Iterator]) -> Iterator[pa.RecordBatch]:
         spans: list[tuple[int, int, int]] = []
         group: list[tuple[bytes, int, int]] = []
         for shared, suffix, (left, document, begin) in merged_runs(runs):
@@ -223,7 +251,7 @@ def _merged_suffixes(window: int, gram: int):
                     spans += _group_spans(group, window)
                 group = []
             group.append((left + suffix, document, begin))
-            if len(spans) > 500_000:
+            if len(spans) > 100_000:
                 yield _found(*_joined(*np.array(spans).T))
                 spans = []
         spans += _group_spans(group, window)
@@ -270,15 +298,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, gram: i
     size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(1, -(-size // PART_BYTES))
     found = tables.save(
-        known.mapInArrow(_block_runs(window, gram, parts), _RUN_SCHEMA)
-        .repartitionById(parts, F.col("part")).mapInArrow(_merged_blocks(window), _FOUND_SCHEMA)
+        _dealt(known.mapInArrow(_block_runs(window, gram, parts), _RUN_SCHEMA), parts).mapInArrow(_merged_blocks(window), _FOUND_SCHEMA)
     )
     blocks = found.where("anchor is not null").groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish", "anchor", "distance")).alias("blocks"))
-    suffixes = (
+    suffixes = _dealt(
         known.join(blocks, "doc_id").select("doc_id", "text", "blocks")
-        .mapInArrow(_suffix_runs(parts), "part int, " + ", ".join(f"{c} binary" for c in _SUFFIX_COLUMNS))
-        .repartitionById(parts, F.col("part")).mapInArrow(_merged_suffixes(window, gram), _FOUND_SCHEMA)
-    )
+        .mapInArrow(_suffix_runs(parts), "part int, " + ", ".join(f"{c} binary" for c in _SUFFIX_COLUMNS)), parts,
+    ).mapInArrow(_merged_suffixes(window, gram), _FOUND_SCHEMA)
     spans = tables.save(
         found.where("anchor is null").select("doc_id", "begin", "finish").unionByName(tables.save(suffixes).select("doc_id", "begin", "finish"))
         .groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish")).alias("spans"))
