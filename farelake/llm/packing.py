@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -75,19 +76,38 @@ def vector_best_fit(lengths: np.ndarray, capacities: Capacities, rule: str = "no
     return bins, offsets
 
 
+#: Where a letter or digit meets an ASCII symbol other than an apostrophe; the
+#: tokenizer always splits there.
+_SYMBOL = r"[!-&(-/:-@\[-`{-~]"
+_SEAM = re.compile(rf"(?<=[^\W_])(?={_SYMBOL})|(?<={_SYMBOL})(?=[^\W_])")
+
+
 class _WordIds(dict):
     """Token ids by word.  The tokenizer drops white space and never merges
-    across it, so a text's ids are those of its words in turn."""
+    across it, so a text's ids are those of its words in turn.  A word that is
+    new is put together from its parts where it can be, since many new words
+    only add symbols to known ones."""
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        # Apostrophes and the names of special tokens hold across seams, and
+        # the lower case of one letter ends with a mark that counts as a symbol.
+        parts = [] if "'" in word or "<|" in word or "\u0130" in word else _SEAM.split(word)
+        if len(parts) > 1:
+            ids = b"".join([self[part] for part in parts])
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         self[word] = ids
         return ids
 
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
 
 def _pieces(tokenizer_json, capacity: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -101,8 +121,7 @@ def _pieces(tokenizer_json, capacity: int, end_id: int):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 if len(words) > CACHED_WORDS:
                     words.clear()
-                text = (text.as_py() or "").replace("\n", " ")
-                ids = b"".join(map(words.__getitem__, text.split(" "))) + end
+                ids = words.of_text(text.as_py() or "") + end
                 for number, start in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[start:start + 4 * capacity]
                     doc_ids.append(doc_id)
