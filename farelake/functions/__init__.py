@@ -20,6 +20,7 @@ from farelake.functions.columns import (
     pickup_weekday,
     strip_blanks,
     trip_seconds,
+    wall_clock,
     wall_clock_instant,
     instant_wall_clock,
 )
@@ -43,6 +44,7 @@ __all__ = [
     "pickup_weekday",
     "strip_blanks",
     "trip_seconds",
+    "wall_clock",
     "wall_clock_instant",
     "instant_wall_clock",
 ]

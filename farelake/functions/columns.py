@@ -6,6 +6,7 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 from itertools import chain
 
@@ -38,6 +39,12 @@ def month_bucket(ts: str | Column) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
+def wall_clock(time: dt.datetime) -> Column:
+    """A wall-clock literal; a plain datetime literal would be shifted by the
+    session time zone when compared with a TIMESTAMP_NTZ."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def pickup_month() -> Column:
     return month_bucket(PICKUP_TS).alias("pickup_month")
 
@@ -56,9 +63,15 @@ def pickup_hour() -> Column:
     return F.hour(F.col(PICKUP_TS)).cast("int").alias("hour")
 
 
+def wall_clock_seconds(start: Column, end: Column) -> Column:
+    """Seconds between two TIMESTAMP_NTZ, whatever the session time zone and
+    its clock changes."""
+    return (end - start).cast("interval second").cast("long")
+
+
 def trip_seconds() -> Column:
     """Seconds from pickup to dropoff; NULL if either time is NULL."""
-    return F.timestamp_diff("SECOND", F.col(PICKUP_TS), F.col(DROPOFF_TS))
+    return wall_clock_seconds(F.col(PICKUP_TS), F.col(DROPOFF_TS))
 
 
 def decode_codes(code: str | Column, names: Mapping[int, str]) -> Column:
@@ -143,8 +156,7 @@ def wall_clock_instant(ts: str | Column) -> Column:
     """A wall-clock TIMESTAMP_NTZ as the instant it names in UTC, as a
     TIMESTAMP.  Independent of the session time zone; used where Spark needs
     a TIMESTAMP, such as a streaming watermark."""
-    secs = F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts))
-    return F.timestamp_seconds(secs)
+    return F.timestamp_seconds(wall_clock_seconds(F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(ts)))
 
 
 def instant_wall_clock(ts: str | Column) -> Column:

@@ -71,9 +71,10 @@ def heavy_hitter_pairs(silver: DataFrame, share: float = 0.01) -> DataFrame:
     return pairs.where(F.col("est_trips") >= F.lit(share * total))
 
 
-def bernoulli_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``.  Because
-    every row is an independent draw, each pickup month is sampled at the
-    same rate.  The same seed over the same input and partitioning gives the
-    same rows."""
-    return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
+def bernoulli_sample(scanned: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Each row of a file scan kept independently with probability
+    ``fraction``, so every pickup month is sampled at the same rate.  A hash
+    of the seed and the row's place in its file decides, so the same seed and
+    files give the same rows however the scan is split."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return scanned.where(F.pmod(place, F.lit(1_000_000_000)) < F.lit(int(fraction * 1_000_000_000)))

@@ -69,8 +69,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
             F.sum(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
         if change is None or change < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {max_rounds} rounds")
 
 
 def undirected_links(edges: DataFrame, min_trips: int = 1) -> DataFrame:
@@ -114,8 +114,8 @@ def connected_components(vertices: DataFrame, links: DataFrame, block: int = 5,
             F.col("label") != F.col("old")
         ).limit(1).count()
         if not changed:
-            break
-    return labels.select("id", F.col("label").alias("component"))
+            return labels.select("id", F.col("label").alias("component"))
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
 
 
 def modularity_links(links: DataFrame) -> DataFrame:
@@ -134,19 +134,23 @@ def modularity_links(links: DataFrame) -> DataFrame:
     return gained.where(F.col("weight") > 0)
 
 
-def label_propagation(vertices: DataFrame, links: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """``id, community``: weighted label propagation.  Each round every zone
     takes the label carrying the most trip weight among its neighbours and
     itself (its own label weighs as much as its strongest link; ties go to
-    the smaller label); zones without links keep their own id."""
+    the smaller label); zones without links keep their own id.  It ends when
+    the labels are as after an earlier round: settled, or going in a circle."""
     both = _both_ways_with_self(vertices, links)
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     pick = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("label").asc())
-    for i in range(rounds):
+    seen = set()
+    while True:
+        state = labels.agg(F.sum(F.xxhash64("id", "label").cast("decimal(38,0)"))).first()[0]
+        if state in seen:
+            break
+        seen.add(state)
         scored = labels.join(both, labels["id"] == both["a"]).groupBy(F.col("b").alias("id"), "label").agg(
             F.sum("weight").alias("score")
         )
-        labels = scored.withColumn("_r", F.row_number().over(pick)).where("_r = 1").select("id", "label")
-        if i % 3 == 2:
-            labels = labels.checkpoint(eager=True)
+        labels = scored.withColumn("_r", F.row_number().over(pick)).where("_r = 1").select("id", "label").checkpoint(eager=True)
     return labels.select("id", F.col("label").alias("community"))

@@ -9,6 +9,7 @@ trees elsewhere), trained distributed over all training rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from farelake.functions import (
     pickup_month,
     pickup_weekday,
     trip_seconds,
+    wall_clock,
 )
 from farelake.schema import AIRPORT_SERVICE_ZONE, DROPOFF_TS, PICKUP_TS
 
@@ -42,7 +44,12 @@ def _fit_or_constant(pipeline: Pipeline, train: DataFrame, what: str):
     if train.limit(1).count() == 0:
         log.warning("no training rows for the %s; predicting 0", what)
         return None
-    return pipeline.fit(train)
+    # Iterative learners read their input many times.
+    inputs = next(stage.getInputCols() for stage in pipeline.getStages() if isinstance(stage, VectorAssembler))
+    kept = train.select(*inputs, *{stage.getLabelCol() for stage in pipeline.getStages() if stage.hasParam("labelCol")} - set(inputs)).persist()
+    model = pipeline.fit(kept)
+    kept.unpersist()
+    return model
 
 
 def _predict(model, rows: DataFrame) -> DataFrame:
@@ -142,12 +149,23 @@ def fare_model(silver: DataFrame, train_months=("2024-01", "2024-02"), score_mon
 DURATION_FEATURES = ("f_distance", "f_hour", "f_weekday", "f_pu", "f_do", "f_pu_airport", "f_do_airport")
 
 
-def duration_model(silver: DataFrame, train_months=("2024-01", "2024-02"), score_months=("2024-03",)) -> DataFrame:
+def training_end(silver: DataFrame, share: float = 2 / 3) -> F.Column:
+    """The pickup time before which ``share`` of the trips lie: models learn
+    from trips before it and are applied to all from then on."""
+    days = silver.where(F.col(PICKUP_TS).isNotNull()).groupBy(pickup_date()).agg(F.count(F.lit(1)).alias("n"))
+    number = F.datediff("pickup_date", F.lit("1970-01-01").cast("date"))
+    end = days.agg(F.percentile(number, share, F.col("n"))).first()[0]
+    return wall_clock(dt.datetime(1970, 1, 1) + dt.timedelta(days=int(end or 0)))
+
+
+def duration_model(silver: DataFrame) -> DataFrame:
     """Predict trip minutes from pickup zone, dropoff zone, hour, weekday and
-    distance; trained on trips with a positive duration under six hours."""
-    rows = trip_features(silver).where((F.col("f_minutes") > 0) & (F.col("f_minutes") < 360))
-    model = train_gbt_regressor(rows.where(_months(*train_months)), DURATION_FEATURES, "f_minutes")
-    return _predict(model, rows.where(_months(*score_months))).select(
+    distance.  Learns from the first two thirds of the trips, by pickup time,
+    that took any time; the absolute loss keeps odd durations from mattering
+    much.  Every later trip is scored, whatever its own duration."""
+    rows, end = trip_features(silver), training_end(silver)
+    model = train_gbt_regressor(rows.where((F.col("f_minutes") > 0) & (F.col(PICKUP_TS) < end)), DURATION_FEATURES, "f_minutes")
+    return _predict(model, rows.where(F.col(PICKUP_TS) >= end)).select(
         PICKUP_TS, "PULocationID", "DOLocationID", "trip_distance", F.col("f_minutes").alias("minutes"),
         F.col("prediction").alias("predicted_minutes"),
     )
@@ -157,17 +175,19 @@ TIP_FEATURES = ("f_distance", "f_minutes", "f_hour", "f_weekday", "f_pu", "f_do"
                 "f_do_airport", "f_passengers", "f_vendor")
 
 
-def tip_classifier(silver: DataFrame, train_months=("2024-01", "2024-02"), score_months=("2024-03",)) -> DataFrame:
+def tip_classifier(silver: DataFrame) -> DataFrame:
     """Predict whether a card-paid trip is tipped (tip_amount > 0) from zones,
-    time, distance and fare."""
+    time, distance and fare.  Learns from the first two thirds of the trips by
+    pickup time and scores every later one."""
+    end = training_end(silver)
     card = silver.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull())
     rows = trip_features(card).withColumn("f_fare", _num(F.col("fare_amount"))).withColumn(
         "tipped", (F.col("tip_amount") > 0).cast("double")
     )
     assembler = VectorAssembler(inputCols=list(TIP_FEATURES), outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="tipped", maxIter=10, maxDepth=5, maxBins=64, seed=7)
-    model = _fit_or_constant(Pipeline(stages=[assembler, gbt]), rows.where(_months(*train_months)), "tip model")
-    scored = _predict(model, rows.where(_months(*score_months)))
+    model = _fit_or_constant(Pipeline(stages=[assembler, gbt]), rows.where(F.col(PICKUP_TS) < end), "tip model")
+    scored = _predict(model, rows.where(F.col(PICKUP_TS) >= end))
     probability = (F.element_at(_vector_to_array("probability"), 2) if model is not None else F.lit(0.0))
     return scored.select(
         PICKUP_TS, "PULocationID", "DOLocationID", "trip_distance", "fare_amount",
@@ -183,66 +203,72 @@ def _vector_to_array(col: str) -> F.Column:
     return vector_to_array(F.col(col))
 
 
-def demand_forecast(silver: DataFrame, history_weeks: int = 8) -> DataFrame:
-    """Pickups per zone and hour for the seven days after the last pickup
-    date: the mean, over the last ``history_weeks`` weeks, of that zone's
-    pickups at the same weekday and hour (weeks without pickups count 0).
+def demand_forecast(silver: DataFrame) -> DataFrame:
+    """Pickups per zone and hour for the seven days after the history: the
+    mean over all past days of the same weekday.
 
-    Counts are aggregated first (zones x hours x days); the forecast grid is
-    zones x 168 hours."""
+    Late rows and wrong clocks leave a few trips on dates long before or after
+    the others, so only days with at least half the median day's trips count
+    as history.  Every zone with a pickup gets all 168 hours.  Counts are
+    aggregated first (zones x hours x days)."""
     timed = silver.where(F.col(PICKUP_TS).isNotNull())
-    hourly = timed.groupBy("PULocationID", pickup_date(), pickup_hour()).agg(F.count(F.lit(1)).alias("n"))
-    last = hourly.agg(F.max("pickup_date")).scalar()
-    window = hourly.where(
-        (F.col("pickup_date") > F.date_sub(last, 7 * history_weeks)) & (F.col("pickup_date") <= last)
-    ).withColumn("weekday", ((F.dayofweek("pickup_date") + 5) % 7 + 1))
-    seasonal = window.groupBy("PULocationID", "weekday", "hour").agg(
-        (F.sum("n") / F.lit(float(history_weeks))).alias("expected_pickups")
-    )
-    days = silver.sparkSession.range(1).select(
-        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, 7))).alias("forecast_date")
-    ).withColumn("weekday", ((F.dayofweek("forecast_date") + 5) % 7 + 1))
-    return seasonal.join(F.broadcast(days), "weekday").select(
+    hourly = timed.groupBy("PULocationID", pickup_date(), pickup_hour()).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    daily = hourly.groupBy("pickup_date").agg(F.sum("n").alias("trips"))
+    weekday = (F.dayofweek("pickup_date") + 5) % 7 + 1
+    days = daily.where(F.col("trips") * 2 >= daily.agg(F.percentile("trips", 0.5)).scalar()).select("pickup_date", weekday.alias("weekday")).checkpoint(eager=True)
+    seasonal = hourly.join(F.broadcast(days), "pickup_date").groupBy("PULocationID", "weekday", "hour").agg(F.sum("n").alias("n"))
+    last = days.agg(F.max("pickup_date").alias("last"), F.lit(1).alias("one")).where("last is not null")
+    ahead = last.select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", 7))).alias("pickup_date")).select(
+        F.col("pickup_date").alias("forecast_date"), weekday.alias("weekday"))
+    ahead = ahead.join(days.groupBy("weekday").agg(F.count(F.lit(1)).alias("days")), "weekday", "left")
+    zones = hourly.select("PULocationID").distinct().select("PULocationID", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), F.lit(1).alias("one"))
+    grid = zones.join(F.broadcast(ahead.withColumn("one", F.lit(1))), "one")
+    return grid.join(seasonal, ["PULocationID", "weekday", "hour"], "left").select(
         "PULocationID",
         F.make_timestamp_ntz(F.year("forecast_date"), F.month("forecast_date"), F.dayofmonth("forecast_date"),
                              F.col("hour"), F.lit(0), F.lit(0)).alias("forecast_hour"),
-        "expected_pickups",
+        F.coalesce(F.col("n") / F.col("days"), F.lit(0.0)).alias("expected_pickups"),
     )
 
 
 def anomaly_scores(silver: DataFrame) -> DataFrame:
-    """Every trip with robust z-scores of fare per mile, speed and duration
-    against trips of the same distance bucket, and of its zone pair's
-    rarity; ``score`` is the largest.  Medians and deviations come from
-    quantile sketches per bucket, so no group is collected."""
+    """Every trip with robust z-scores of its fare, distance, fare per mile,
+    speed and duration against trips of the same distance bucket, and of its
+    zone pair's rarity against all trips; ``score`` is the largest.  Medians
+    and deviations come from quantile sketches per bucket, so no group is
+    collected; pair counts (bounded by zones squared) go to the trips."""
     base = trip_features(silver).select(
         "*",
         distance_bucket().alias("_bucket"),
+        F.col("fare_amount").alias("_fare"),
+        F.when(is_finite("f_distance"), F.col("f_distance")).alias("_distance"),
         F.when(F.col("f_distance") > 0, F.col("fare_amount") / F.col("f_distance")).alias("_fare_per_mile"),
         F.when(F.col("f_minutes") > 0, F.col("f_distance") / (F.col("f_minutes") / 60.0)).alias("_mph"),
         F.when(F.col("f_minutes") > 0, F.col("f_minutes")).alias("_mins"),
     )
-    metrics = ("_fare_per_mile", "_mph", "_mins")
-    med = base.groupBy("_bucket").agg(
-        *[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_med") for m in metrics]
-    )
+    # Each measure and the least deviation that counts, in its own unit.
+    measures = {"_fare": 1.0, "_distance": 0.1, "_fare_per_mile": 0.1, "_mph": 0.5, "_mins": 0.5}
+    med = base.groupBy("_bucket").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_med") for m in measures])
     dev = base.join(F.broadcast(med), "_bucket").groupBy("_bucket").agg(
-        *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_med")), 0.5, 1000).alias(f"{m}_mad") for m in metrics]
+        *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_med")), 0.5, 1000).alias(f"{m}_mad") for m in measures]
     )
-    pairs = silver.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("_pair_trips"))
-    total = pairs.agg(F.sum("_pair_trips")).scalar()
-    stats = med.join(dev, "_bucket")
-    scored = base.join(F.broadcast(stats), "_bucket").join(pairs, ["PULocationID", "DOLocationID"])
-    z = {m: F.coalesce(F.abs(F.col(m) - F.col(f"{m}_med")) / F.greatest(F.col(f"{m}_mad") * 1.4826, F.lit(1e-9)),
-                       F.lit(0.0)) for m in metrics}
-    rarity = -F.log10(F.col("_pair_trips") / total)
+    pairs = silver.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("_trips")).checkpoint(eager=True)
+    pairs = pairs.withColumn("pair_rarity", -F.log10(F.col("_trips") / F.lit(pairs.agg(F.sum("_trips")).first()[0])))
+    middle = F.lit(pairs.agg(F.percentile("pair_rarity", 0.5, F.col("_trips"))).first()[0])
+    away = F.lit(pairs.agg(F.percentile(F.abs(F.col("pair_rarity") - middle), 0.5, F.col("_trips"))).first()[0])
+    rare = F.greatest((F.col("pair_rarity") - middle) / F.greatest(away * 1.4826, F.lit(0.1)), F.lit(0.0))
+    pairs = pairs.select("PULocationID", "DOLocationID", "pair_rarity", rare.alias("pair_z"))
+    scored = base.join(F.broadcast(med.join(dev, "_bucket")), "_bucket").join(F.broadcast(pairs), ["PULocationID", "DOLocationID"])
+    z = {m: F.coalesce(F.abs(F.col(m) - F.col(f"{m}_med")) / F.greatest(F.col(f"{m}_mad") * 1.4826, F.lit(least)), F.lit(0.0))
+         for m, least in measures.items()}
     return scored.select(
         PICKUP_TS, DROPOFF_TS, "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "total_amount",
         "source_file",
+        z["_fare"].alias("fare_z"),
+        z["_distance"].alias("distance_z"),
         z["_fare_per_mile"].alias("fare_per_mile_z"),
         z["_mph"].alias("speed_z"),
         z["_mins"].alias("duration_z"),
-        rarity.alias("pair_rarity"),
-        F.greatest(z["_fare_per_mile"], z["_mph"], z["_mins"]).alias("score"),
+        "pair_rarity", "pair_z",
+        F.greatest(*z.values(), F.col("pair_z")).alias("score"),
     )
-

@@ -128,7 +128,7 @@ def total_amount_mismatch(bronze: DataFrame, tolerance: float = 0.005) -> DataFr
 def implausible_speed_trips(bronze: DataFrame, max_mph: float = 100.0) -> DataFrame:
     """Rows whose distance over duration exceeds ``max_mph``."""
     out = bronze.select(*BRONZE_COLUMNS, trip_seconds().alias("duration_s"))
-    out = out.withColumn("mph", F.col("trip_distance") / (F.col("duration_s") / F.lit(3600.0)))
+    out = out.withColumn("mph", F.try_divide(F.col("trip_distance"), F.col("duration_s") / F.lit(3600.0)))
     d = F.col("trip_distance")
     return out.where((F.col("duration_s") > 0) & is_finite(d) & (d > 0) & (F.col("mph") > F.lit(max_mph)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import approx as A
+from farelake.operators.enrich import enrich_trips
 from farelake.plans.context import TripTables
 from farelake.schema import SILVER_COLUMNS
 from farelake.session import shared_root
@@ -36,5 +37,7 @@ def heavy_hitter_zone_pairs_query(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stratified_trip_sample_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded one-percent Bernoulli sample of silver."""
-    return A.bernoulli_sample(_silver(spark, data_dir).select(*SILVER_COLUMNS))
+    """A seeded one-percent Bernoulli sample of silver.  Silver holds trips row
+    by row, so the trips are sampled at the scan and then enriched."""
+    tables = TripTables(spark, data_dir)
+    return enrich_trips(A.bernoulli_sample(tables.bronze), tables.zone_dimension).select(*SILVER_COLUMNS)

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelake.functions import wall_clock
 from farelake.operators.enrich import SizedDimension, attach_zones, drop_unknown_passengers, sized_dimension
 from farelake.operators.marts import MART_COLUMNS, mart_measures, marts_from_measures
 from farelake.plans.context import TripTables
 from farelake.plans.zone_load import load_zone_deliveries, new_catalog_store
 from farelake.schema import BRONZE_SCHEMA, GOLD_MARTS, PICKUP_TS, SILVER_COLUMNS, ZONE_ATTRIBUTES
 from farelake.session import new_run_dir, shared_root
-from farelake.sinks.files import partition_counts, replace_month_partitions, write_files, write_month_partitions
+from farelake.sinks.files import empty_partitions, partition_counts, replace_month_partitions, write_files, write_month_partitions
 from farelake.sources.trips import read_trips
 from farelake.plans.marts import (
     FARE_BY_DISTANCE_MART_SQL,
@@ -105,7 +106,7 @@ def _month_filter(months: Iterable[str]) -> F.Column:
     for m in sorted(set(months)):
         start = dt.datetime.strptime(m, "%Y-%m")
         end = dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
-        c = (F.col(PICKUP_TS) >= F.lit(start)) & (F.col(PICKUP_TS) < F.lit(end))
+        c = (F.col(PICKUP_TS) >= wall_clock(start)) & (F.col(PICKUP_TS) < wall_clock(end))
         cond = c if cond is None else (cond | c)
     return cond if cond is not None else F.lit(False)
 
@@ -131,13 +132,18 @@ def run_gold_job(silver: DataFrame, gold_path: str) -> DataFrame:
 
 def backfill_gold_months(silver: DataFrame, gold_path: str, months: Iterable[str]) -> DataFrame:
     """Recompute the marts for ``months`` only and overwrite just those month
-    partitions; return rows per rewritten partition."""
+    partitions; return rows per rewritten partition.  A month without silver
+    rows ends up without mart rows."""
     months = sorted(set(months))
     spark = silver.sparkSession
     shared_root(spark)
     marts = compute_marts(silver.where(_month_filter(months)))
     for name in GOLD_MARTS:
         replace_month_partitions(marts[name], f"{gold_path}/{name}")
+        written = {r[0] for r in marts[name].select("pickup_month").distinct().collect()}
+        stale = [m for m in months if m not in written]
+        if stale:
+            empty_partitions(spark, f"{gold_path}/{name}", mart_file_schema(name), "pickup_month", stale)
     counts = partition_counts(spark, [(n, f"{gold_path}/{n}", mart_file_schema(n)) for n in GOLD_MARTS])
     return counts.where(F.col("pickup_month").isin(*months))
 
@@ -166,13 +172,11 @@ def silver_enrichment_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_silver_files_query(spark: SparkSession, data_dir: str, files: int = 5) -> DataFrame:
-    """Write silver twice to one folder as at most ``files`` files; return the
-    folder read back."""
+    """Write silver as at most ``files`` files; return the folder read back."""
     tables = TripTables(spark, data_dir)
     silver = tables.silver
     path = f"{new_run_dir(spark, 'silver_files')}/silver"
     write_files(silver, path, files)
-    write_files(silver, path, files)
     return read_silver(spark, path).select(*SILVER_COLUMNS)
 
 

@@ -20,14 +20,22 @@ from farelake.plans.context import TripTables
 from farelake.plans.landing import BronzeLayout, land_folder, read_ledger, read_landed
 from farelake.schema import BRONZE_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 from farelake.session import new_run_dir
+from farelake.sinks.files import empty_partitions
 
 
-def merge_into_silver(bronze: DataFrame, zones: DataFrame | SizedDimension, silver_path: str) -> None:
+def merge_into_silver(bronze: DataFrame, zones: DataFrame | SizedDimension, silver_path: str, files: Sequence[str] = ()) -> None:
     """Replace the silver rows of every file present in ``bronze`` with the
-    enrichment of its rows there."""
+    enrichment of its rows there.  Files named in ``files`` that leave no
+    clean row lose their older silver rows too."""
     silver = enrich_trips(bronze.select(*BRONZE_COLUMNS), zones)
     (silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(SOURCE_FILE).parquet(silver_path))
+    if files:
+        spark = bronze.sparkSession
+        written = {r[0] for r in silver.select(SOURCE_FILE).distinct().collect()}
+        stale = [f for f in files if f not in written]
+        if stale:
+            empty_partitions(spark, silver_path, SILVER_SCHEMA, SOURCE_FILE, stale)
 
 
 def read_partitioned_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -38,7 +46,7 @@ def merge_landed_files(spark: SparkSession, layout: BronzeLayout, files: Sequenc
                        zones: DataFrame | SizedDimension, silver_path: str) -> None:
     """Merge the named landed files into silver."""
     batch = read_landed(spark, layout).where(F.col(SOURCE_FILE).isin(*files))
-    merge_into_silver(batch, zones, silver_path)
+    merge_into_silver(batch, zones, silver_path, files)
 
 
 def silver_incremental_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:

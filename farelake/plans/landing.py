@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelake.functions import wall_clock
 from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_FILE
 
 LEDGER_SCHEMA = T.StructType(
@@ -118,6 +119,10 @@ def first_successes(arrivals: DataFrame) -> DataFrame:
     )
 
 
+#: Up to this many new files are named in the filter on the contents' scan.
+PUSHED_FILES = 1000
+
+
 @dataclass(frozen=True)
 class LandingRun:
     landed_files: int
@@ -137,7 +142,7 @@ def land_arrivals(
     to that time count, as in a run made at that moment."""
     spark = arrivals.sparkSession
     ensure_layout(spark, layout)
-    seen = arrivals if until is None else arrivals.where(F.col("arrived_at") <= F.lit(until))
+    seen = arrivals if until is None else arrivals.where(F.col("arrived_at") <= wall_clock(until))
     ledger = read_ledger(spark, layout)
     new = (
         first_successes(seen)
@@ -146,6 +151,9 @@ def land_arrivals(
     )
     n_new = new.count()
     if n_new:
+        if n_new <= PUSHED_FILES:
+            # As a filter on the scan, the names keep other files from being read.
+            contents = contents.where(F.col(SOURCE_FILE).isin(*(r[0] for r in new.select("file_name").collect())))
         rows = contents.join(
             F.broadcast(new.select(F.col("file_name").alias(SOURCE_FILE), "landed_by")), SOURCE_FILE
         ).select(*BRONZE_COLUMNS, "landed_by")

@@ -15,14 +15,14 @@ from farelake.plans.landing import BronzeLayout, landed_file_summary
 from farelake.session import new_run_dir
 from farelake.sources.tables import FILE_ARRIVALS, TRIP_RECORDS
 from farelake.streaming import jobs as S
-from farelake.schema import SILVER_COLUMNS, BRONZE_COLUMNS
+from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS
 from farelake.plans.batch import SILVER_ROWS_SQL
 from farelake.plans.marts import PAYMENT_TYPE_MART_SQL
 from farelake.plans.landing import LANDED_FILES_SQL
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stream_trips(spark, data_dir, file_glob=f"{TRIP_RECORDS}.parquet")
+    return S.stream_table(spark, data_dir, TRIP_RECORDS, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
 def _twice(start) -> None:
@@ -84,7 +84,7 @@ def stream_file_landing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     contents = TripTables(spark, data_dir).bronze
 
     def start():
-        arrivals = S.stream_folder(spark, data_dir, S.ARRIVALS_SCHEMA, file_glob=f"{FILE_ARRIVALS}.parquet")
+        arrivals = S.stream_table(spark, data_dir, FILE_ARRIVALS, S.ARRIVALS_SCHEMA)
         return S.start_file_landing(arrivals, contents, layout, f"{run}/_checkpoint")
 
     _twice(start)

@@ -34,6 +34,17 @@ def replace_month_partitions(df: DataFrame, path: str, partition_column: str = "
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_column).parquet(path)
 
 
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_column: str, values: Iterable[str]) -> None:
+    """Leave no row in the partitions of these values.  Dynamic overwrite only
+    replaces partitions that get rows; the others are overwritten here with an
+    empty table.  Values without a partition are passed over."""
+    rows = read_partitioned(spark, path, schema).where(F.col(partition_column).isin(*values))
+    folders = {r[0].rpartition("/")[0] for r in rows.select("_metadata.file_path").distinct().collect()}
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name != partition_column]))
+    for folder in sorted(folders):
+        nothing.write.mode("overwrite").parquet(folder)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a month-partitioned folder back under an explicit schema, so an
     empty folder still has columns and months stay text."""

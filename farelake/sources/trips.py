@@ -87,7 +87,8 @@ def _files_by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[str, lis
             for path in pdf["path"]:
                 try:
                     uri = "file:///" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
-                    fs, inner = pafs.FileSystem.from_uri(uri)
+                    # Spark's name of the store is s3a, pyarrow's s3.
+                    fs, inner = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
                     schema = pq.read_schema(inner, filesystem=fs).remove_metadata()
                     sigs.append("|".join(f"{f.name}:{f.type}" for f in schema))
                 except Exception:

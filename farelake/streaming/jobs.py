@@ -31,6 +31,7 @@ from farelake.operators.enrich import SizedDimension, enrich_trips
 from farelake.plans.landing import BronzeLayout, land_arrivals
 from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, PICKUP_TS, SILVER_COLUMNS
 from farelake.sinks.files import read_partitioned
+from farelake.sources.tables import table_path
 
 ARRIVALS_SCHEMA = T.StructType(
     [
@@ -55,6 +56,16 @@ def stream_folder(spark: SparkSession, folder: str, schema: T.StructType, file_g
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """The table ``name`` of a data folder as a stream, be it one Parquet file
+    or a folder of part files.  A table that isn't there is an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        return stream_folder(spark, table_path(folder, name), schema)
+    return stream_folder(spark, folder, schema, file_glob=path.getName())
+
+
 def stream_trips(spark: SparkSession, folder: str, file_glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed trip rows as a stream: the 19 trip columns and ``source_file``."""
@@ -146,9 +157,8 @@ def zone_hour_counts(trips: DataFrame) -> DataFrame:
     """Pickups per zone and wall-clock hour, no row dropped for lateness:
     groups stay open for the life of the query."""
     timed = trips.where(F.col(PICKUP_TS).isNotNull())
-    return timed.groupBy(F.date_trunc("hour", F.col(PICKUP_TS)).alias("window_start"), "PULocationID").agg(
-        F.count(F.lit(1)).alias("pickups")
-    )
+    counts = timed.groupBy(F.window(PICKUP_TS, "1 hour"), "PULocationID").agg(F.count(F.lit(1)).alias("pickups"))
+    return counts.select(F.col("window.start").alias("window_start"), "PULocationID", "pickups")
 
 
 def watermarked_zone_hours(trips: DataFrame, delay: str = "2 hours") -> DataFrame:

@@ -39,20 +39,32 @@ def test_duration_model_beats_the_mean(silver):
 def test_tip_classifier_scores_every_card_trip(silver):
     scored = ML.tip_classifier(silver)
     card = silver.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull()
-                        & (F.date_format("tpep_pickup_datetime", "yyyy-MM") == "2024-03"))
+                        & (F.col("tpep_pickup_datetime") >= ML.training_end(silver)))
     assert scored.count() == card.count()
     assert scored.where(F.col("tip_probability").isNull() | (F.col("tip_probability") < 0)
                         | (F.col("tip_probability") > 1)).count() == 0
 
 
 def test_demand_forecast_covers_the_next_week(silver):
-    fc = ML.demand_forecast(silver)
-    hours = fc.select("forecast_hour").distinct().count()
-    assert hours <= 168
-    last = silver.agg(F.max(F.to_date("tpep_pickup_datetime"))).first()[0]
-    first_hour = fc.agg(F.min("forecast_hour")).first()[0]
-    assert first_hour.date() > last
-    assert fc.where(F.col("expected_pickups") <= 0).count() == 0
+    fc = ML.demand_forecast(silver).cache()
+    zones = silver.where("tpep_pickup_datetime is not null").select("PULocationID").distinct().count()
+    assert fc.count() == zones * 168 and fc.select("forecast_hour").distinct().count() == 168
+    # The first of April holds a few stray trips only, so it is forecast.
+    assert str(fc.agg(F.min("forecast_hour")).first()[0]) == "2024-04-01 00:00:00"
+    assert fc.where("expected_pickups < 0 or expected_pickups is null").count() == 0
+
+
+def test_demand_forecast_beats_the_mean_on_a_held_out_week(spark):
+    """Made-up demand: zone 1 is busy on weekday mornings, zone 2 on Sunday
+    nights; one trip is dated years ahead."""
+    hours = spark.sql("SELECT explode(sequence(timestamp_ntz'2024-01-01', timestamp_ntz'2024-02-11 23:00:00', interval 1 hour)) AS t")
+    busy = hours.selectExpr("t AS tpep_pickup_datetime", """explode(array_repeat(1, 1 + if(weekday(t) < 5 and hour(t) = 8, 9, 0))) AS PULocationID""").unionByName(
+        hours.selectExpr("t AS tpep_pickup_datetime", "explode(array_repeat(2, 1 + if(weekday(t) = 6 and hour(t) = 23, 19, 0))) AS PULocationID"))
+    stray = spark.sql("SELECT timestamp_ntz'2031-05-05 10:00:00' AS tpep_pickup_datetime, 1 AS PULocationID")
+    history = busy.where("tpep_pickup_datetime < timestamp_ntz'2024-02-05'").unionByName(stray)
+    actual = busy.where("tpep_pickup_datetime >= timestamp_ntz'2024-02-05'").groupBy("PULocationID", F.col("tpep_pickup_datetime").alias("forecast_hour")).count()
+    met = ML.demand_forecast(history).join(actual, ["PULocationID", "forecast_hour"])
+    assert met.count() == 2 * 168 and met.where(F.abs(F.col("expected_pickups") - F.col("count")) > 1e-9).count() == 0
 
 
 def test_anomaly_scores_every_trip_and_flags_absurd_speed(spark, silver):
@@ -60,3 +72,22 @@ def test_anomaly_scores_every_trip_and_flags_absurd_speed(spark, silver):
     assert scores.count() == silver.count()
     top = scores.orderBy(F.desc("score")).first()
     assert top["score"] > 3
+
+
+def test_anomaly_scores_rank_planted_cases_first(spark, silver):
+    """Cases made up for the test: a high fare over no distance, an absurd
+    distance, and a zone pair that no other trip has."""
+    typical = silver.where("trip_distance between 1 and 3 and fare_amount between 5 and 20 and tpep_dropoff_datetime > tpep_pickup_datetime")
+    one = typical.limit(1)
+    cases = {
+        "fare": one.withColumn("trip_distance", F.lit(0.0)).withColumn("fare_amount", F.lit(900.0)),
+        "distance": one.withColumn("trip_distance", F.lit(90_000.0)),
+        "pair": one.withColumn("DOLocationID", F.lit(-5)),
+    }
+    rows = typical
+    for name, case in cases.items():
+        rows = rows.unionByName(case.withColumn("source_file", F.lit(name)))
+    top = ML.anomaly_scores(rows.withColumn("DOLocationID", F.when(F.col("source_file") == "pair", -5).otherwise(F.col("PULocationID"))))
+    usual = top.where(~F.col("source_file").isin(*cases)).agg(F.percentile("score", 0.5)).first()[0]
+    assert top.where(F.col("source_file").isin("fare", "distance") & (F.col("score") > 10 * usual)).count() == 2
+    assert top.where("source_file = 'pair'").first()["pair_z"] == top.agg(F.max("pair_z")).first()[0]
