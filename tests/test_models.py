@@ -84,10 +84,10 @@ def test_anomaly_scores_rank_planted_cases_first(spark, silver):
         "distance": one.withColumn("trip_distance", F.lit(90_000.0)),
         "pair": one.withColumn("DOLocationID", F.lit(-5)),
     }
-    rows = typical
+    rows = silver
     for name, case in cases.items():
         rows = rows.unionByName(case.withColumn("source_file", F.lit(name)))
-    top = ML.anomaly_scores(rows.withColumn("DOLocationID", F.when(F.col("source_file") == "pair", -5).otherwise(F.col("PULocationID"))))
+    top = ML.anomaly_scores(rows).cache()
     usual = top.where(~F.col("source_file").isin(*cases)).agg(F.percentile("score", 0.5)).first()[0]
     assert top.where(F.col("source_file").isin("fare", "distance") & (F.col("score") > 10 * usual)).count() == 2
     assert top.where("source_file = 'pair'").first()["pair_z"] == top.agg(F.max("pair_z")).first()[0]
