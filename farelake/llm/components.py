@@ -21,18 +21,23 @@ def connected_components(links: DataFrame, tables: RunTables) -> DataFrame:
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         .where(F.col("u") != F.col("v")).distinct()
     )
-    while True:
-        before = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    while not _all_stars(edges):
         for larger in (True, False):
             following = tables.save(_star(edges, larger))
             tables.drop(edges)
             edges = following
-        if edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first() == before:
-            break
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("smaller")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("smaller")))
+    return ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.count(F.lit(1)).alias("all")).where(
+        "smaller > 1 or smaller = 1 and all > 1").isEmpty()
+
+
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link each node's neighbours (only the larger ones, or only the smaller
     ones and itself) to the smallest of the node and its neighbours."""

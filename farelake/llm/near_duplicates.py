@@ -7,12 +7,13 @@
    sets of similarity s differ in about (1 - s) of their symbols, so all but
    a vanishing share of the wanted pairs are within the Hamming ``radius``
    (4.2 standard deviations above that mean).
-3. The signature is cut into chunks, so few that one chunk of any pair within
-   the radius differs in at most one symbol (pigeonhole).  Leaving out each
-   symbol of a chunk in turn enumerates those errors: two classes within the
-   radius share one such key at least.
-4. Classes that share a key are compared: the signatures first, then the full
-   sets.  Within a key each class is compared with the key's first class, not
+3. The first ``INDEXED`` symbols are cut into chunks, so few that one chunk of
+   any pair within their radius differs in at most one symbol (pigeonhole).
+   Leaving out each symbol of a chunk in turn enumerates those errors: two
+   classes within the radius share one such key at least.
+4. Classes that share a key are compared: the whole signatures first, which
+   tell similar from half-similar sets more sharply than the indexed part,
+   then the full sets.  Within a key each class is compared with the key's first class, not
    with all others.  Links merge classes into components, and only classes of
    one key that are still in different components are compared further, until
    none is left.  So a group of n near copies costs about n comparisons, and
@@ -36,11 +37,15 @@ from farelake.session import RunTables
 from farelake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SYMBOLS = 64
-#: The last round compares all classes of a key that are still apart.  It comes
-#: when those pairs are at most this many times the classes, or when a round that
-#: compares each class with one other per key no longer halves them.
-ROUND_GROWTH = 4
+SYMBOLS = 128
+INDEXED = 64
+#: The last round compares the signatures of all classes of a key that are still
+#: apart.  It comes when those pairs are at most this many times the classes, or
+#: when a round that compares each class with one other per key no longer halves them.
+ROUND_GROWTH = 64
+#: In the last round a key's classes are dealt out in slices of about this many,
+#: each compared with the whole key, so that no task has a large key to itself.
+SLICE_CLASSES = 256
 #: Up to this many document ids (16 MB) are broadcast to select their texts.
 BROADCAST_IDS = 1_000_000
 
@@ -48,17 +53,17 @@ _FACTORS = mixed(np.arange(1, SYMBOLS + 1, dtype=np.uint64)).astype(np.uint32) |
 _SHIFTS = mixed(np.arange(1001, SYMBOLS + 1001, dtype=np.uint64)).astype(np.uint32)
 
 
-def radius(similarity: float) -> int:
-    """Symbols in which signatures of sets this similar may differ."""
-    spread = math.sqrt(SYMBOLS * similarity * (1 - similarity))
-    return min(SYMBOLS - 1, math.ceil(SYMBOLS * (1 - similarity) + 4.2 * spread))
+def radius(similarity: float, symbols: int) -> int:
+    """How many of so many symbols may differ between sets this similar."""
+    spread = math.sqrt(symbols * similarity * (1 - similarity))
+    return min(symbols - 1, math.ceil(symbols * (1 - similarity) + 4.2 * spread))
 
 
 def chunk_bounds(distance: int) -> list[int]:
-    """Cut the signature into chunks such that ``distance`` errors leave some
+    """Cut the indexed symbols into chunks such that ``distance`` errors leave some
     chunk with one error at most: two errors in each need twice as many."""
     chunks = distance // 2 + 1
-    return [round(k * SYMBOLS / chunks) for k in range(chunks + 1)]
+    return [round(k * INDEXED / chunks) for k in range(chunks + 1)]
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -101,7 +106,7 @@ def _chunk_keys(distance: int):
             if not len(ids):
                 continue
             symbols = batch.column("signature").flatten().to_numpy().view(np.uint8)
-            symbols = symbols.reshape(len(ids), SYMBOLS).astype(np.uint64) + np.uint64(1)
+            symbols = symbols.reshape(len(ids), SYMBOLS)[:, :INDEXED].astype(np.uint64) + np.uint64(1)
             out = np.empty((len(weights), len(ids)), dtype=np.uint64)
             for k, (first, last, left_out, row) in enumerate(weights):
                 out[k] = mixed(symbols[:, first:last] @ row + left_out)
@@ -142,7 +147,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent:
     close = (
         pairs.join(sides["a"], "a").join(sides["b"], "b")
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .where(_distance("signature_a", "signature_b") <= radius(percent / 100)).select("a", "b")
+        .where(_distance("signature_a", "signature_b") <= radius(percent / 100, SYMBOLS)).select("a", "b")
     )
     close = tables.save(close)
     wanted = tables.save(close.select(F.col("a").alias("id")).unionByName(close.select(F.col("b").alias("id"))).distinct())
@@ -181,7 +186,7 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80) -> DataF
         signed.where("class is not null and doc_id is not null").groupBy("class")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     )
-    keys = classes.select("id", "signature").mapInArrow(_chunk_keys(radius(percent / 100)), "key long, id long")
+    keys = classes.select("id", "signature").mapInArrow(_chunk_keys(radius(percent / 100, INDEXED)), "key long, id long")
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
     members = tables.save(keys.join(shared, "key"))
 
@@ -201,21 +206,25 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80) -> DataF
         rows, pairs_left = open_keys.agg(F.sum("size"), F.sum(F.col("size") * F.col("size") - F.col("within")) / 2).first()
         if not rows:
             break
-        left = tables.save(labelled.join(open_keys.select("key"), "key"))
+        left = tables.save(labelled.join(open_keys.select("key", "size"), "key"))
         # Groups of near copies melt down in a few rounds; pairs that stay
         # apart have to be compared one by one.
         last_round = pairs_left <= ROUND_GROWTH * rows or pairs_left > pairs_before / 2
         if last_round:
-            signed_left = left.join(classes.select("id", "signature"), "id")
-            other = signed_left.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("signature").alias("signature_b"))
-            pairs = signed_left.withColumnRenamed("id", "a").join(other, "key").where("a < b and component != component_b").where(
-                _distance("signature", "signature_b") <= radius(percent / 100))
+            slices = F.ceil(F.col("size") / SLICE_CLASSES)
+            signed_left = tables.save(left.join(classes.select("id", "signature"), "id"))
+            one = signed_left.withColumn("slice", F.pmod(F.xxhash64("id"), slices)).withColumnRenamed("id", "a")
+            other = signed_left.select(
+                "key", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"),
+                F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("signature").alias("signature_b"))
+            pairs = one.join(other, ["key", "slice"]).where("a < b and component != component_b").where(
+                _distance("signature", "signature_b") <= radius(percent / 100, SYMBOLS))
         else:
             centres = left.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
             pairs = left.join(centres, "key").where("component != centre.component").select(
                 F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
         more = _confirmed(pairs.select("a", "b").distinct(), classes, texts, percent, tables)
-        links = tables.save(links.unionByName(more))
+        links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
         if last_round:
             found = tables.save(connected_components(links, tables))
             break
