@@ -25,6 +25,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (mixed(least.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
 
 
+def bit_planes(symbols: np.ndarray) -> np.ndarray:
+    """Eight-bit symbols as longs: first those of all highest bits, then those
+    of the next lower ones, and so on."""
+    return np.packbits(np.unpackbits(symbols[:, None], axis=1).T, axis=1).ravel().view(np.int64)
+
+
+def symbols_of(planes: np.ndarray) -> np.ndarray:
+    """The symbols of many signatures' bit planes, a row per signature."""
+    bits = np.unpackbits(planes.view(np.uint8).reshape(-1, 8, SYMBOLS // 8), axis=2)
+    return np.packbits(bits.transpose(0, 2, 1), axis=2)[:, :, 0]
+
+
 def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, classes, signatures = [], [], []
@@ -84,7 +97,7 @@ def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A class is named by two sums over its set, 126 bits in all.
             both = (int(mixed(shingles).sum()) >> 1, int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()) >> 1)
             classes.append(f"{both[0]:016x}{both[1]:016x}" if len(shingles) else None)
-            signatures.append(signature(shingles).view(np.int64) if len(shingles) else None)
+            signatures.append(bit_planes(signature(shingles)) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.string()), pa.array(signatures, pa.list_(pa.int64()))],
             names=["doc_id", "n_shingles", "class", "signature"])
@@ -105,8 +118,7 @@ def _chunk_keys(distance: int):
             ids = batch.column("id").to_numpy()
             if not len(ids):
                 continue
-            symbols = batch.column("signature").flatten().to_numpy().view(np.uint8)
-            symbols = symbols.reshape(len(ids), SYMBOLS)[:, :INDEXED].astype(np.uint64) + np.uint64(1)
+            symbols = symbols_of(batch.column("signature").flatten().to_numpy())[:, :INDEXED].astype(np.uint64) + np.uint64(1)
             out = np.empty((len(weights), len(ids)), dtype=np.uint64)
             for k, (first, last, left_out, row) in enumerate(weights):
                 out[k] = mixed(symbols[:, first:last] @ row + left_out)
@@ -117,15 +129,13 @@ def _chunk_keys(distance: int):
 
 
 def _distance(one: str, other: str) -> Column:
-    """Symbols in which two signatures differ.  A signature is an array of
-    longs of eight one-byte symbols; in their exclusive or, each byte's bits
-    are folded onto its lowest, and those are counted."""
+    """Symbols in which two signatures, as bit planes, differ: those that do
+    in any plane."""
+    words = SYMBOLS // 64
     total = F.lit(0)
-    for k in range(SYMBOLS // 8):
-        bits = F.col(one)[k].bitwiseXOR(F.col(other)[k])
-        for shift in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    for word in range(words):
+        planes = [F.col(one)[k].bitwiseXOR(F.col(other)[k]) for k in range(word, 8 * words, words)]
+        total = total + F.bit_count(reduce(Column.bitwiseOR, planes))
     return total
 
 
