@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -47,6 +48,8 @@ ROUND_GROWTH = 64
 #: In the last round a key's classes are dealt out in slices of about this many,
 #: each compared with the whole key, so that no task has a large key to itself.
 SLICE_CLASSES = 256
+#: Pairs that a cell of the last round's grid holds on average.
+CELL_PAIRS = 1000
 #: Up to this many document ids (16 MB) are broadcast to select their texts.
 BROADCAST_IDS = 1_000_000
 
@@ -139,20 +142,39 @@ def _distance(one: str, other: str) -> Column:
     return total
 
 
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
 def _similar_sets(percent: int):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = []
-            for one, other in zip(shingle_sets(batch.column("text_a"), SHINGLE_WORDS), shingle_sets(batch.column("text_b"), SHINGLE_WORDS)):
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                same.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+            sides = zip(shingle_sets(batch.column("text_a"), SHINGLE_WORDS), shingle_sets(batch.column("text_b"), SHINGLE_WORDS))
+            yield batch.select(["a", "b"]).filter(pa.array([_similar(one, other, percent) for one, other in sides], pa.bool_()))
 
     return similar
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, tables: RunTables) -> DataFrame:
-    """The pairs ``a``, ``b`` of classes whose sets reach the similarity."""
+def _similar_in_cell(percent: int):
+    def similar(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        sets = defaultdict(list)
+        for id, shingles in zip(texts["id"].to_pylist(), shingle_sets(texts["text"], SHINGLE_WORDS)):
+            sets[id].append(shingles)
+        same = [
+            any(_similar(one, other, percent) for one in sets[a] for other in sets[b])
+            for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())
+        ]
+        return pairs.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+
+    return similar
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, tables: RunTables, dense: bool = False) -> DataFrame:
+    """The pairs ``a``, ``b`` of classes whose sets reach the similarity.
+
+    Texts go to each of their pairs, or, where the same classes are in many
+    pairs (``dense``), once to each cell of a grid that the pairs lie in."""
     sides = {c: classes.select(F.col("id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("signature").alias(f"signature_{c}")) for c in "ab"}
     close = (
         pairs.join(sides["a"], "a").join(sides["b"], "b")
@@ -163,11 +185,19 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent:
     wanted = tables.save(close.select(F.col("a").alias("id")).unionByName(close.select(F.col("b").alias("id"))).distinct())
     # Few ids go to the texts; many would have to meet them in a shuffle.
     some = tables.save(texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "id", "left_semi"))
-    links = tables.save(
-        close.join(some.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(some.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInArrow(_similar_sets(percent), "a long, b long")
-    )
+    if dense:
+        lines = math.isqrt(close.count() // CELL_PAIRS) + 1
+        row, column = (F.pmod(F.xxhash64(c), F.lit(lines)) for c in "ab")
+        cells = close.select((row * lines + column).alias("cell"), "a", "b")
+        needed = cells.select(F.col("cell").alias("place"), F.explode(F.array("a", "b")).alias("id")).distinct().join(some, "id")
+        found = cells.groupBy("cell").cogroup(needed.groupBy("place")).applyInArrow(_similar_in_cell(percent), "a long, b long")
+    else:
+        found = (
+            close.join(some.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(some.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInArrow(_similar_sets(percent), "a long, b long")
+        )
+    links = tables.save(found)
     tables.drop(close, wanted, some)
     return links
 
@@ -233,7 +263,7 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80) -> DataF
             centres = left.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
             pairs = left.join(centres, "key").where("component != centre.component").select(
                 F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        more = _confirmed(pairs.select("a", "b").distinct(), classes, texts, percent, tables)
+        more = _confirmed(pairs.select("a", "b").distinct(), classes, texts, percent, tables, dense=last_round)
         links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
         if last_round:
             found = tables.save(connected_components(links, tables))
