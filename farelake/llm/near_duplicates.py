@@ -18,6 +18,9 @@
    one key that are still in different components are compared further, until
    none is left.  So a group of n near copies costs about n comparisons, and
    no link between components is missed.
+5. Classes at the edge of such a group would still meet all of its members.  Runs
+   of words that one class alone has cannot be in an intersection; their
+   number bounds a pair's similarity before the pair is made.
 """
 
 from __future__ import annotations
@@ -92,14 +95,17 @@ def symbols_of(planes: np.ndarray) -> np.ndarray:
     return np.packbits(bits.transpose(0, 2, 1), axis=2)[:, :, 0]
 
 
+def _set_name(shingles: np.ndarray) -> tuple[int, int]:
+    """Two sums over a set, 126 bits in all, that tell it from other sets."""
+    return int(mixed(shingles).sum()) >> 1, int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()) >> 1
+
+
 def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, classes, signatures = [], [], []
         for shingles in shingle_sets(batch.column("text"), SHINGLE_WORDS):
             sizes.append(len(shingles))
-            # A class is named by two sums over its set, 126 bits in all.
-            both = (int(mixed(shingles).sum()) >> 1, int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()) >> 1)
-            classes.append(f"{both[0]:016x}{both[1]:016x}" if len(shingles) else None)
+            classes.append("".join(f"{part:016x}" for part in _set_name(shingles)) if len(shingles) else None)
             signatures.append(bit_planes(signature(shingles)) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.string()), pa.array(signatures, pa.list_(pa.int64()))],
@@ -131,6 +137,34 @@ def _chunk_keys(distance: int):
     return keys
 
 
+def _owned_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shingles in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+            owner = np.full(len(shingles), _set_name(shingles)[0], dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(owner)], names=["shingle", "owner"])
+
+
+def _shared_sizes(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, signature, n_shingles, n_shared`` of some classes: how many of each
+    class's shingles any other of them has too.  Shingles are only counted, never
+    joined, so a frequent one costs no more than a rare one."""
+    alone = (
+        texts.mapInArrow(_owned_shingles, "shingle long, owner long")
+        .groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
+        .groupBy("owner").agg(F.count(F.lit(1)).alias("n_alone"))
+    )
+    owner = F.conv(F.substring("class", 1, 16), 16, 10).cast("long")
+    return classes.withColumn("owner", owner).join(alone, "owner", "left").select(
+        "id", "signature", "n_shingles", (F.col("n_shingles") - F.coalesce("n_alone", F.lit(0))).alias("n_shared"))
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether two sets could reach the similarity if the smaller number of
+    shared shingles were their intersection."""
+    common = F.least("n_shared", "n_shared_b")
+    return common * 100 >= (F.col("n_shingles") + F.col("n_shingles_b") - common) * percent
+
+
 def _distance(one: str, other: str) -> Column:
     """Symbols in which two signatures, as bit planes, differ: those that do
     in any plane."""
@@ -252,12 +286,15 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80) -> DataF
         last_round = pairs_left <= ROUND_GROWTH * rows or pairs_left > pairs_before / 2
         if last_round:
             slices = F.ceil(F.col("size") / SLICE_CLASSES)
-            signed_left = tables.save(left.join(classes.select("id", "signature"), "id"))
+            ids = tables.save(left.select("id").distinct())
+            ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+            sized = _shared_sizes(classes.join(ids, "id", "left_semi"), texts.join(ids, "id", "left_semi"))
+            signed_left = tables.save(left.join(sized, "id"))
             one = signed_left.withColumn("slice", F.pmod(F.xxhash64("id"), slices)).withColumnRenamed("id", "a")
             other = signed_left.select(
                 "key", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"),
-                F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("signature").alias("signature_b"))
-            pairs = one.join(other, ["key", "slice"]).where("a < b and component != component_b").where(
+                F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("component", "signature", "n_shingles", "n_shared")])
+            pairs = one.join(other, ["key", "slice"]).where("a < b and component != component_b").where(_may_be_similar(percent)).where(
                 _distance("signature", "signature_b") <= radius(percent / 100, SYMBOLS))
         else:
             centres = left.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
