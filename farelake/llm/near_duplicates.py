@@ -112,9 +112,15 @@ def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "class", "signature"])
 
 
+def _plane_bit(symbol: int) -> int:
+    """Where the bits of an indexed symbol stand in the first long of a plane."""
+    return symbol // 8 * 8 + 7 - symbol % 8
+
+
 def _chunk_keys(distance: int):
     bounds = chunk_bounds(distance)
-    # Every key leaves one symbol of its chunk out; the rest are weighted.
+    # Every key leaves one symbol of its chunk out; the rest are weighted.  The
+    # lowest six bits of a key tell which one.
     weights = []
     for chunk, (first, last) in enumerate(zip(bounds[:-1], bounds[1:])):
         for left_out in range(first, last):
@@ -130,7 +136,7 @@ def _chunk_keys(distance: int):
             symbols = symbols_of(batch.column("signature").flatten().to_numpy())[:, :INDEXED].astype(np.uint64) + np.uint64(1)
             out = np.empty((len(weights), len(ids)), dtype=np.uint64)
             for k, (first, last, left_out, row) in enumerate(weights):
-                out[k] = mixed(symbols[:, first:last] @ row + left_out)
+                out[k] = mixed(symbols[:, first:last] @ row + left_out) & ~np.uint64(63) | np.uint64(_plane_bit(int(left_out)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out.view(np.int64).ravel()), pa.array(np.tile(ids, len(weights)))], names=["key", "id"])
 
@@ -176,6 +182,26 @@ def _distance(one: str, other: str) -> Column:
     return total
 
 
+def _first_shared_key(one: str, other: str, distance: int) -> Column:
+    """Whether ``key`` is the first that two signatures share, so that a pair is
+    made under one of its keys only: in the first chunk with one error at most,
+    the key that leaves the error out, or without one the chunk's first."""
+    words = SYMBOLS // 64
+    errors = reduce(Column.bitwiseOR, [F.col(one)[k].bitwiseXOR(F.col(other)[k]) for k in range(0, 8 * words, words)])
+    bounds = chunk_bounds(distance)
+
+    def left_out(errors: Column) -> Column:
+        places = []
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            mask = np.bitwise_or.reduce([np.uint64(1 << _plane_bit(symbol)) for symbol in range(first, last)])
+            here = errors.bitwiseAND(F.lit(int(mask.view(np.int64))))
+            chunk_start = F.lit(int(np.uint64(1 << _plane_bit(first)).view(np.int64)))
+            places.append(F.when(F.bit_count(here) <= 1, F.when(here == 0, chunk_start).otherwise(here)))
+        return F.coalesce(*places)
+
+    return F.transform(F.array(errors), left_out)[0] == F.expr("shiftleft(1L, cast(key & 63 as int))")
+
+
 def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     common = len(np.intersect1d(one, other, assume_unique=True))
     return 100 * common >= percent * (len(one) + len(other) - common)
@@ -294,13 +320,15 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 80) -> DataF
             other = signed_left.select(
                 "key", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)).alias("slice"),
                 F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("component", "signature", "n_shingles", "n_shared")])
-            pairs = one.join(other, ["key", "slice"]).where("a < b and component != component_b").where(_may_be_similar(percent)).where(
-                _distance("signature", "signature_b") <= radius(percent / 100, SYMBOLS))
+            pairs = one.join(other, ["key", "slice"]).where(
+                F.expr("a < b and component != component_b") & _may_be_similar(percent)
+                & (_distance("signature", "signature_b") <= radius(percent / 100, SYMBOLS))
+                & _first_shared_key("signature", "signature_b", radius(percent / 100, INDEXED))).select("a", "b")
         else:
             centres = left.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
             pairs = left.join(centres, "key").where("component != centre.component").select(
-                F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        more = _confirmed(pairs.select("a", "b").distinct(), classes, texts, percent, tables, dense=last_round)
+                F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+        more = _confirmed(pairs, classes, texts, percent, tables, dense=last_round)
         links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
         if last_round:
             found = tables.save(connected_components(links, tables))
