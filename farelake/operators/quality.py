@@ -9,18 +9,26 @@ the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import cents, file_month, is_finite, month_bucket, trip_seconds
+from farelake.operators.enrich import SizedDimension, sized_dimension
 from farelake.schema import BRONZE_COLUMNS, FARE_COMPONENTS, PICKUP_TS, DROPOFF_TS, SOURCE_FILE, ZONE_KEY
 
 
-def _known_keys(zones: DataFrame, name: str) -> DataFrame:
-    return F.broadcast(zones.select(F.col(ZONE_KEY).alias(f"_{name}_key"), F.lit(True).alias(f"_{name}_known")))
+def _keys(zones: DataFrame | SizedDimension, *columns: Column) -> DataFrame:
+    """Columns made from the zone keys, broadcast if the table is small enough."""
+    dim = zones if isinstance(zones, SizedDimension) else sized_dimension(zones)
+    keys = dim.table.select(*columns)
+    return F.broadcast(keys) if dim.broadcast else keys
 
 
-def with_zone_flags(bronze: DataFrame, zones: DataFrame) -> DataFrame:
+def _known_keys(zones: DataFrame | SizedDimension, name: str) -> DataFrame:
+    return _keys(zones, F.col(ZONE_KEY).alias(f"_{name}_key"), F.lit(True).alias(f"_{name}_known"))
+
+
+def with_zone_flags(bronze: DataFrame, zones: DataFrame | SizedDimension) -> DataFrame:
     """Bronze rows with ``_pu_known`` / ``_do_known``: whether each location
     id is a stored zone (false for NULL ids)."""
     out = bronze.join(_known_keys(zones, "pu"), F.col("PULocationID") == F.col("_pu_key"), "left")
@@ -30,7 +38,7 @@ def with_zone_flags(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(bronze: DataFrame, zones: DataFrame) -> DataFrame:
+def quarantine_reasons(bronze: DataFrame, zones: DataFrame | SizedDimension) -> DataFrame:
     """Bronze rows that cannot reach silver, each with every reason in
     alphabetical order: null_passenger_count, unknown_dropoff_zone,
     unknown_pickup_zone."""
@@ -68,7 +76,7 @@ def duplicate_rows(bronze: DataFrame) -> DataFrame:
     return exact_row_counts(bronze).where(F.col("copies") >= 2)
 
 
-def trip_quality_report(bronze: DataFrame, zones: DataFrame) -> DataFrame:
+def trip_quality_report(bronze: DataFrame, zones: DataFrame | SizedDimension) -> DataFrame:
     """Per landed file, rows breaking each rule.  A row may break several.
 
     One scan: bronze is first grouped by every column (copies collapse
@@ -94,13 +102,13 @@ def trip_quality_report(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def orphan_location_ids(bronze: DataFrame, zones: DataFrame) -> DataFrame:
+def orphan_location_ids(bronze: DataFrame, zones: DataFrame | SizedDimension) -> DataFrame:
     """Location ids (NULL as one value) used by trips but not stored, with
     how many rows use each as pickup and as dropoff."""
     ends = bronze.select("PULocationID", "DOLocationID").unpivot(
         [], ["PULocationID", "DOLocationID"], "role", "location_id"
     )
-    keys = F.broadcast(zones.select(F.col(ZONE_KEY).alias("location_id")))
+    keys = _keys(zones, F.col(ZONE_KEY).alias("location_id"))
     orphans = ends.join(keys, "location_id", "left_anti")
     return orphans.groupBy("location_id").agg(
         F.count_if(F.col("role") == "PULocationID").alias("pickup_rows"),

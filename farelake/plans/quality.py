@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import quality as Q
-from farelake.operators.enrich import enrich_trips
+from farelake.operators.enrich import SizedDimension, enrich_trips
 from farelake.plans.batch import run_silver_job
 from farelake.plans.context import TripTables
 from farelake.plans.marts import SILVER_VIEWS
@@ -17,7 +17,7 @@ from farelake.sinks.files import write_files
 from farelake.sql_text import with_views
 
 
-def run_quarantine_job(bronze: DataFrame, zones: DataFrame, path: str) -> None:
+def run_quarantine_job(bronze: DataFrame, zones: DataFrame | SizedDimension, path: str) -> None:
     """Replace ``path`` with the bronze rows that cannot reach silver."""
     write_files(Q.quarantine_reasons(bronze, zones), path)
 
@@ -28,7 +28,7 @@ def quarantine_bad_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TripTables(spark, data_dir)
     run = new_run_dir(spark, "quarantine")
     run_silver_job(tables.bronze, tables.zone_dimension, f"{run}/silver")
-    run_quarantine_job(tables.bronze, tables.zones, f"{run}/quarantine")
+    run_quarantine_job(tables.bronze, tables.zone_dimension, f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine").select(*BRONZE_COLUMNS, "reasons")
 
 
@@ -40,7 +40,7 @@ def late_trip_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_quality_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file, rows breaking each data-quality rule."""
     tables = TripTables(spark, data_dir)
-    return Q.trip_quality_report(tables.bronze, tables.zones)
+    return Q.trip_quality_report(tables.bronze, tables.zone_dimension)
 
 
 def duplicate_trip_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def dedupe_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_location_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location ids used by trips that the zone table does not know."""
     tables = TripTables(spark, data_dir)
-    return Q.orphan_location_ids(tables.bronze, tables.zones)
+    return Q.orphan_location_ids(tables.bronze, tables.zone_dimension)
 
 
 def total_amount_mismatch_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,12 +26,13 @@ def _conform(df: DataFrame) -> DataFrame:
 class CatalogZoneStore:
     """The zone table as ``namespace.table`` in the session's catalog.
 
-    ``location`` places the namespace's files in a chosen (shared) folder."""
+    ``location`` is the folder of the namespace's files, which every executor
+    must reach."""
 
     spark: SparkSession
     namespace: str
+    location: str
     table: str = "taxi_zone_lookup"
-    location: str | None = None
 
     @property
     def name(self) -> str:
@@ -41,8 +42,7 @@ class CatalogZoneStore:
         return self.spark.catalog.databaseExists(self.namespace) and self.spark.catalog.tableExists(self.name)
 
     def create_if_absent(self) -> None:
-        where = f" LOCATION '{self.location}'" if self.location else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}{where}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION '{self.location}'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
             f"({ZONE_KEY} INT NOT NULL, {', '.join(a + ' STRING' for a in ZONE_ATTRIBUTES)}) USING parquet"
