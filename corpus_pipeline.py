@@ -42,8 +42,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts.  A document that consists of
-    nothing else is a copy and goes."""
-    cleaned = remove_boilerplate(docs).where("n_removed = 0 or n_removed < n_lines")
+    nothing else stays whole: its lines may be kept in different documents,
+    and if it is a copy, the search for near copies finds it."""
+    cleaned = remove_boilerplate(docs, spare_whole=True)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

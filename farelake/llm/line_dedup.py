@@ -51,7 +51,7 @@ def boilerplate_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
     )
 
 
-def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site_column: str = "source") -> DataFrame:
+def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site_column: str = "source", spare_whole: bool = False) -> DataFrame:
     """Documents without the lines that ``min_sites`` or more sites carry.
 
     One place of every such line stays, the first in the smallest ``doc_id``,
@@ -61,7 +61,8 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site_co
     comes back, with ``text`` shortened and two columns more: ``n_lines`` (lines
     that aren't blank) and ``n_removed``.  A NULL text stays NULL; a NULL site
     adds nothing to a line's spread, but its lines are removed like others.
-    Rows that repeat a document lose the same lines."""
+    Rows that repeat a document lose the same lines.  A document that would
+    lose every line is left without text or, with ``spare_whole``, unchanged."""
     tables = RunTables(documents.sparkSession, "line-dedup")
     known = documents.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
@@ -76,9 +77,11 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, site_co
     found = known.join(
         removed, F.col("doc_id").eqNullSafe(F.col("removed_from")) & (F.xxhash64("text") == F.col("removed_version")), "left")
     lines = F.split("text", "\n")
+    filled = F.size(F.filter(lines, lambda line: F.trim(F.translate(line, "\t\r", "  ")) != ""))
+    if spare_whole:
+        found = found.withColumn("places", F.when(F.size("places") < filled, F.col("places")))
     kept = F.when(F.col("places").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(lines, lambda _, place: ~F.array_contains("places", place)), "\n"))
-    filled = F.size(F.filter(lines, lambda line: F.trim(F.translate(line, "\t\r", "  ")) != ""))
     return found.select(
         F.col("row").withField("text", kept).withField("n_lines", F.greatest(filled, F.lit(0)).cast("long"))
         .withField("n_removed", F.greatest(F.size("places"), F.lit(0)).cast("long")).alias("row")
