@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from statistics import median
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -203,19 +204,44 @@ def _vector_to_array(col: str) -> F.Column:
     return vector_to_array(F.col(col))
 
 
+def history_span(trips: dict[dt.date, int]) -> tuple[dt.date | None, dt.date | None]:
+    """The first and last day of a history, from the trips of each date.
+
+    Days with at least half the median day's trips are surely part of it.
+    Beyond the outermost of them, a day still belongs if it has at least half
+    the trips of the same weekday one week further in.  So a quiet weekday at
+    the end and the early weeks of a growing service count, and stray dates
+    do not."""
+    if not trips:
+        return None, None
+    least = median(trips.values()) / 2
+    busy = [day for day, n in trips.items() if n >= least]
+    first, last = min(busy), max(busy)
+    week = dt.timedelta(days=7)
+    inside = {day for day in trips if first <= day <= last}
+    for day in sorted(d for d in trips if d > last):
+        if day - week in inside and trips[day] * 2 >= trips[day - week]:
+            inside.add(day)
+    for day in sorted((d for d in trips if d < first), reverse=True):
+        if day + week in inside and trips[day] * 2 >= trips[day + week]:
+            inside.add(day)
+    return min(inside), max(inside)
+
+
 def demand_forecast(silver: DataFrame) -> DataFrame:
     """Pickups per zone and hour for the seven days after the history: the
     mean over all past days of the same weekday.
 
-    Late rows and wrong clocks leave a few trips on dates long before or after
-    the others, so only days with at least half the median day's trips count
-    as history.  Every zone with a pickup gets all 168 hours.  Counts are
-    aggregated first (zones x hours x days)."""
+    Late rows and wrong clocks leave a few trips on dates before or after the
+    others; ``history_span`` tells where the history begins and ends.  Every
+    day with trips between counts, however quiet.  Every zone with a pickup
+    gets all 168 hours.  Counts are aggregated first (zones x hours x days)."""
     timed = silver.where(F.col(PICKUP_TS).isNotNull())
     hourly = timed.groupBy("PULocationID", pickup_date(), pickup_hour()).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     daily = hourly.groupBy("pickup_date").agg(F.sum("n").alias("trips"))
     weekday = (F.dayofweek("pickup_date") + 5) % 7 + 1
-    days = daily.where(F.col("trips") * 2 >= daily.agg(F.percentile("trips", 0.5)).scalar()).select("pickup_date", weekday.alias("weekday")).checkpoint(eager=True)
+    first, last = history_span({r["pickup_date"]: r["trips"] for r in daily.collect()})
+    days = daily.where(F.col("pickup_date").between(F.lit(first), F.lit(last))).select("pickup_date", weekday.alias("weekday")).checkpoint(eager=True)
     seasonal = hourly.join(F.broadcast(days), "pickup_date").groupBy("PULocationID", "weekday", "hour").agg(F.sum("n").alias("n"))
     last = days.agg(F.max("pickup_date").alias("last"), F.lit(1).alias("one")).where("last is not null")
     ahead = last.select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", 7))).alias("pickup_date")).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,24 @@ def test_demand_forecast_beats_the_mean_on_a_held_out_week(spark):
     assert met.count() == 2 * 168 and met.where(F.abs(F.col("expected_pickups") - F.col("count")) > 1e-9).count() == 0
 
 
+def test_demand_forecast_keeps_a_quiet_weekday(spark):
+    """Made-up demand: Sundays have a third of the other days' trips, the last
+    day is a Sunday, and a few trips are dated on the Monday after it."""
+    days = spark.sql("SELECT explode(sequence(date'2024-01-01', date'2024-01-28')) AS d")
+    trips = days.selectExpr("explode(array_repeat(make_timestamp_ntz(year(d), month(d), day(d), 9, 0, 0), if(weekday(d) = 6, 10, 30))) AS tpep_pickup_datetime", "1 AS PULocationID")
+    late = spark.sql("SELECT explode(array_repeat(timestamp_ntz'2024-01-29 00:10:00', 3)) AS tpep_pickup_datetime, 1 AS PULocationID")
+    found = {str(r["forecast_hour"]): r["expected_pickups"] for r in ML.demand_forecast(trips.unionByName(late)).where("hour(forecast_hour) = 9").collect()}
+    assert found == {f"2024-{day} 09:00:00": 30.0 for day in ("01-29", "01-30", "01-31", "02-01", "02-02", "02-03")} | {"2024-02-04 09:00:00": 10.0}
+
+
+def test_history_span_of_a_growing_service():
+    """Made-up counts: demand grows by 9 % each day, and two dates are stray."""
+    first = dt.date(2024, 1, 1)
+    trips = {first + dt.timedelta(days=k): round(100 * 1.09 ** k) for k in range(40)}
+    assert ML.history_span(trips | {dt.date(2008, 12, 31): 9, dt.date(2024, 2, 10): 12}) == (first, dt.date(2024, 2, 9))
+    assert ML.history_span({}) == (None, None)
+
+
 def test_anomaly_scores_every_trip_and_flags_absurd_speed(spark, silver):
     scores = ML.anomaly_scores(silver)
     assert scores.count() == silver.count()
