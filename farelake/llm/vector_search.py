@@ -74,14 +74,21 @@ def _products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return one.astype(kind) @ other.astype(kind).T
 
 
+def _best_per_id(ids: np.ndarray, scores: np.ndarray, axis: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising ``ids`` without repeats, and the largest of each one's scores."""
+    distinct, starts = np.unique(ids, return_index=True)
+    return (ids, scores) if len(distinct) == len(ids) else (distinct, np.maximum.reduceat(scores, starts, axis=axis))
+
+
 def _best_of_tiles(k: int):
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 query_ids, queries = _unpacked(row["query_ids"], row["query_width"], row["dimensions"], row["query_components"])
                 ids, candidates = _unpacked(row["ids"], row["width"], row["dimensions"], row["components"])
-                scores = _products(queries, candidates)
-                # One more than k, as the query itself may be among them.
+                query_ids, scores = _best_per_id(query_ids, _products(queries, candidates), axis=0)
+                ids, scores = _best_per_id(ids, scores, axis=1)
+                # One more than k, as the query's own id may be among them.
                 reach = min(k + 1, len(ids))
                 least = np.partition(scores, len(ids) - reach, axis=1)[:, len(ids) - reach]
                 found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -98,11 +105,13 @@ def _best_of_tiles(k: int):
 
 
 def top_k_search(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """The ``k`` rows with the largest inner product for each query row.
+    """The ``k`` ids with the largest inner product for each query id.
 
     ``is_query`` selects the queries among the rows; it may use any column.
     A component x counts as ``floor(256 * x)``, and scores are exact 64-bit
-    integers.  A row never matches itself, nor another row with its id.
+    integers.  A row never matches itself, nor another row with its id.  If
+    several rows share an id, it is one query and one match, and the largest
+    score between any of the rows counts.
     Vectors that are NULL or hold a NULL or a non-finite number take no part,
     and vectors of different lengths are not compared.  Returns ``query_id,
     rank`` (from 1)``, vec_id, score``; ties go to the smaller id, and a query
@@ -124,6 +133,8 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = 5, id_column: st
     candidates = candidates.withColumn("column", F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int"))
     tiles = candidates.join(queries, ["dimensions", "column"])
     lists = tiles.mapInArrow(_best_of_tiles(k), "query_id long, vec_id long, score long")
+    # Rows that share an id can lie in different blocks.
+    lists = lists.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return lists.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
