@@ -30,7 +30,7 @@ LETTER_GROUPS = ("e", "t", "n", "i", "h", "o", "r", "s", "a", "ld", "cum", "gp",
 LEVELS = len(LETTER_GROUPS) + 1
 #: A part holds about this many words of its own counts at most, as long as
 #: there are levels left to split it by.
-PART_WORDS = 20_000
+PART_WORDS = 5_000
 #: Different words that a task counts before it hands the counts on.
 COUNTED_WORDS = 400_000
 

@@ -34,7 +34,7 @@ def variants_by_edits(texts):
     return sorted((w, forms[w] or "", root(w), n, len(near[w]), counts.get(forms[w], 0)) for w, n in counts.items())
 
 
-@pytest.mark.parametrize("part_words", [20_000, 3])
+@pytest.mark.parametrize("part_words", [5_000, 3])
 def test_variants_match_all_edits(spark, monkeypatch, part_words):
     """Invented words of few letters, so that many are near and many are made
     of the same letters; a chain of forms; one word in a third of the text."""
