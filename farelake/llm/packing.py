@@ -21,7 +21,9 @@ from farelake.sources.tables import read_table
 #: that the one left half empty per group hardly counts.
 GROUP_SEQUENCES = 4096
 GROUP_PIECES = 400_000
-CACHED_WORDS = 500_000
+#: Words whose ids a Python process keeps at hand; as many again are kept until
+#: so many new ones have come.
+CACHED_WORDS = 800_000
 
 
 @dataclass(frozen=True)
@@ -86,41 +88,67 @@ class _WordIds(dict):
     """Token ids by word.  The tokenizer drops white space and never merges
     across it, so a text's ids are those of its words in turn.  A word that is
     new is put together from its parts where it can be, since many new words
-    only add symbols to known ones."""
+    only add symbols to known ones.  Words not seen for long are forgotten."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, cached_words: int = CACHED_WORDS):
         super().__init__()
         self.tokenizer = tokenizer
+        self.cached_words = cached_words
+        self.older: dict[str, bytes] = {}
+        # Whether lower-case ASCII words reach the tokenizer's model unchanged.
+        known = "thequickbrownfoxjumpsoverthelazydog"
+        self.plain = [t.id for t in tokenizer.model.tokenize(known)] == tokenizer.encode(known, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
-        # Apostrophes and the names of special tokens hold across seams, and
-        # the lower case of one letter ends with a mark that counts as a symbol.
-        parts = [] if "'" in word or "<|" in word or "\u0130" in word else _SEAM.split(word)
-        if len(parts) > 1:
-            ids = b"".join([self[part] for part in parts])
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._new(word)
         self[word] = ids
         return ids
 
+    def _new(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            if not word.islower():
+                return self[word.lower()]
+            if self.plain:
+                return np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+        # Apostrophes and the names of special tokens hold across seams, and
+        # the lower case of one letter ends with a mark that counts as a symbol.
+        elif "'" not in word and "<|" not in word and "\u0130" not in word:
+            parts = _SEAM.split(word)
+            if len(parts) > 1:
+                return b"".join([self[part] for part in parts])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def of_text(self, text: str) -> bytes:
+        if len(self) > self.cached_words:
+            self.older = dict(self)
+            self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+#: The words that this Python process knows, kept from task to task.
+_known_words: dict[int, _WordIds] = {}
+
+
+def _words_of(tokenizer_json: str) -> _WordIds:
+    key = zlib.crc32(tokenizer_json.encode())
+    if key not in _known_words:
+        from tokenizers import Tokenizer
+
+        _known_words.clear()
+        _known_words[key] = _WordIds(Tokenizer.from_str(tokenizer_json))
+    return _known_words[key]
+
+
 def _pieces(tokenizer_json, capacity: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        words = _WordIds(Tokenizer.from_str(tokenizer_json.value))
+        words = _words_of(tokenizer_json.value)
         for batch in batches:
             doc_ids, numbers, starts, lengths, sums = [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if len(words) > CACHED_WORDS:
-                    words.clear()
                 ids = words.of_text(text.as_py() or "") + end
                 for number, start in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[start:start + 4 * capacity]
