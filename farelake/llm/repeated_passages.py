@@ -16,12 +16,18 @@ is sorted:
    as front-coded sorted runs, and a loser tree merges the runs without
    comparing known prefixes again.  Neighbours that share the anchor's bytes
    form a group, whose windows are compared as they are.
+
+An anchor in very many different blocks, such as a common phrase, would bring
+them all to one task.  A sample of the texts tells such anchors.  Their blocks
+are dealt out by content, and Spark finds the smallest document of each of
+their windows by aggregation.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +42,15 @@ from farelake.sources.tables import read_table
 
 WINDOW = 50
 GRAM = 20
-#: Blocks that a task sorts at once, text bytes per part of the merge, and
-#: parts that a task merges one after the other.
+#: Blocks that a task sorts at once, and text bytes per part of the merge.  A
+#: task merges its parts one after the other.
 RUN_BLOCKS = 400_000
 PART_BYTES = 6 << 20
-TASK_PARTS = 8
+#: One document in so many is looked through for anchors in many blocks; those
+#: found this often are dealt out by content, the most frequent first.
+SAMPLED_SHARE = 4096
+FREQUENT = 20
+FREQUENT_ANCHORS = 100_000
 #: Up to this many documents' spans are sent to the texts; more meet them in a shuffle.
 BROADCAST_DOCUMENTS = 1_000_000
 
@@ -89,7 +99,27 @@ def _sorted_classes(anchors, contents, documents, starts):
     return order, new_anchor, new, documents[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else documents
 
 
-def _block_runs(window: int, gram: int, parts: int):
+def _anchor_counts(window: int, gram: int):
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in byte_slices(batch.column("text")):
+                found = np.unique(np.stack(anchored_blocks(data, offsets, window, gram)[:2]), axis=1)
+                anchors, n = np.unique(found[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(n)], names=["anchor", "n"])
+
+    return counts
+
+
+def _frequent_anchors(known: DataFrame, window: int, gram: int) -> np.ndarray:
+    """Anchors in very many different blocks, by a sample.  Which ones they
+    are decides who compares their blocks, not what is found."""
+    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("anchors")), F.lit(SAMPLED_SHARE)) == 0)
+    counts = sample.select("text").mapInArrow(_anchor_counts(window, gram), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    frequent = counts.where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "anchor").limit(FREQUENT_ANCHORS)
+    return np.array([r["anchor"] for r in frequent.collect()], dtype=np.int64)
+
+
+def _block_runs(window: int, gram: int, parts: int, frequent: np.ndarray):
     names = ["part", "doc_id", "begin", "finish", "anchors", "contents", "documents", "starts", "sizes"]
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * 5
 
@@ -103,7 +133,9 @@ def _block_runs(window: int, gram: int, parts: int):
         yield pa.RecordBatch.from_arrays(
             [pa.array((covered[0] % parts).astype(np.int32)), *map(pa.array, covered), *[pa.nulls(n, pa.binary())] * 5], names=names)
         anchors, contents, documents, starts, sizes = (x[~copied] for x in (anchors, contents, documents, starts, sizes))
-        part = _part_of(anchors, parts)
+        part = _part_of(np.where(np.isin(anchors, frequent), contents, anchors), parts)
+        order = np.argsort(part, kind="stable")
+        part, anchors, contents, documents, starts, sizes = (x[order] for x in (part, anchors, contents, documents, starts, sizes))
         bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
         rows = []
         for a, b in zip(bounds[:-1], bounds[1:]):
@@ -118,7 +150,7 @@ def _block_runs(window: int, gram: int, parts: int):
             for first, data, offsets in byte_slices(batch.column("text")):
                 anchors, contents, rows, starts, sizes, distances = anchored_blocks(data, offsets, window, gram)
                 if len(anchors):
-                    waiting.append((anchors, contents & 0xFFFFFFFFFF, ids[first + rows], starts - offsets[rows], sizes << 8 | distances))
+                    waiting.append((anchors, contents, ids[first + rows], starts - offsets[rows], sizes << 8 | distances))
                     n += len(anchors)
                 if n >= RUN_BLOCKS:
                     yield from run(waiting)
@@ -138,37 +170,20 @@ def _found(documents, begins, ends, anchors=None, distances=None) -> pa.RecordBa
         names=["doc_id", "begin", "finish", "anchor", "distance"])
 
 
-def _dealt(runs: DataFrame, parts: int) -> DataFrame:
-    """Bring the runs of a part together, parts in turn within a task."""
-    return runs.repartitionById(-(-parts // TASK_PARTS), F.floor(F.col("part") / TASK_PARTS).cast("int")).sortWithinPartitions("part")
-
-
-def _parts(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[list[dict]]:
-    """The rows of each part; they arrive sorted by part."""
-    rows: list[dict] = []
-    for batch in batches:
-        for row in batch.select(["part", *columns]).to_pylist():
-            if rows and rows[0]["part"] != row["part"]:
-                yield rows
-                rows = []
-            rows.append(row)
-    if rows:
-        yield rows
+def _all_found(found: Iterator[pa.RecordBatch]) -> pa.Table:
+    return pa.Table.from_batches([_found([], [], []), *found])
 
 
 _RUN_COLUMNS = ("anchors", "contents", "documents", "starts", "sizes")
 
 
-def _merged_blocks(window: int):
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _parts(batches, ("doc_id", "begin", "finish", *_RUN_COLUMNS)):
-            covered = [(r["doc_id"], r["begin"], r["finish"]) for r in rows if r["doc_id"] is not None]
-            if covered:
-                yield _found(*np.array(covered).T)
-            runs = [[_from_planes(r[c]) for c in _RUN_COLUMNS] for r in rows if r["doc_id"] is None]
-            rows.clear()
-            if runs:
-                yield from merged_part(runs)
+def _merged_blocks(window: int, frequent: np.ndarray):
+    def merged(part: pa.Table) -> pa.Table:
+        covered = part.filter(part.column("doc_id").is_valid())
+        columns = [part.column(c).drop_null() for c in _RUN_COLUMNS]
+        runs = [[_from_planes(value.as_buffer()) for value in row] for row in zip(*columns)]
+        found = [_found(*(covered.column(c).to_numpy() for c in ("doc_id", "begin", "finish")))]
+        return _all_found([*found, *merged_part(runs)] if runs else found)
 
     def merged_part(runs: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for run in runs:
@@ -181,7 +196,7 @@ def _merged_blocks(window: int):
         ends = starts + (sizes >> 8) + window - 1
         yield _found(*_joined(documents[copied], starts[copied], ends[copied]))
         group = np.cumsum(new_anchor) - 1
-        several = (np.bincount(group[new]) > 1)[group] & ~copied
+        several = ((np.bincount(group[new]) > 1)[group] | np.isin(anchors, frequent)) & ~copied
         yield _found(documents[several], starts[several], ends[several], anchors[several], sizes[several] & 0xFF)
 
     return merged
@@ -238,9 +253,8 @@ def _group_spans(group: list[tuple[bytes, int, int]], window: int) -> Iterator[t
 
 
 def _merged_suffixes(window: int, gram: int):
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _parts(batches, _SUFFIX_COLUMNS):
-            yield from merged_part([_entries(row) for row in rows])
+    def merged(part: pa.Table) -> pa.Table:
+        return _all_found(merged_part([_entries(row) for row in part.select(_SUFFIX_COLUMNS).to_pylist()]))
 
     def merged_part(runs: list[Iterator]) -> Iterator[pa.RecordBatch]:
         spans: list[tuple[int, int, int]] = []
@@ -261,6 +275,20 @@ def _merged_suffixes(window: int, gram: int):
     return merged
 
 
+def _windows(window: int):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, blocks in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("blocks")):
+                data = text.as_py().encode()
+                begins, ends = (blocks.values.field(c).to_numpy().tolist() for c in ("begin", "finish"))
+                places = [k for begin, end in zip(begins, ends) for k in range(begin, end - window + 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([data[k:k + window] for k in places], pa.binary()), pa.array([doc_id] * len(places), pa.int64()), pa.array(places, pa.int64())],
+                    names=["window", "doc_id", "begin"])
+
+    return windows
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [[], [], [], [], []]
@@ -292,23 +320,30 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, gram: i
     may begin or end within a character.  A NULL text is empty; a text shorter
     than a window loses nothing, nor does one without a ``doc_id``.  Rows that
     repeat a ``doc_id`` must repeat its text.  ``window`` may be up to 100."""
-    tables = RunTables(documents.sparkSession, "repeated-passages")
+    spark = documents.sparkSession
+    tables = RunTables(spark, "repeated-passages")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = documents.where("doc_id is not null and text is not null")
     size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = max(1, -(-size // PART_BYTES))
-    found = tables.save(
-        _dealt(known.mapInArrow(_block_runs(window, gram, parts), _RUN_SCHEMA), parts).mapInArrow(_merged_blocks(window), _FOUND_SCHEMA)
-    )
-    blocks = found.where("anchor is not null").groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish", "anchor", "distance")).alias("blocks"))
-    suffixes = _dealt(
-        known.join(blocks, "doc_id").select("doc_id", "text", "blocks")
-        .mapInArrow(_suffix_runs(parts), "part int, " + ", ".join(f"{c} binary" for c in _SUFFIX_COLUMNS)), parts,
-    ).mapInArrow(_merged_suffixes(window, gram), _FOUND_SCHEMA)
-    spans = tables.save(
-        found.where("anchor is null").select("doc_id", "begin", "finish").unionByName(tables.save(suffixes).select("doc_id", "begin", "finish"))
-        .groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish")).alias("spans"))
-    )
+    frequent = _frequent_anchors(known, window, gram)
+    runs = known.mapInArrow(_block_runs(window, gram, parts, frequent), _RUN_SCHEMA)
+    found = tables.save(runs.groupBy("part").applyInArrow(_merged_blocks(window, frequent), _FOUND_SCHEMA))
+
+    def texts_with(blocks: DataFrame) -> DataFrame:
+        blocks = blocks.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish", "anchor", "distance")).alias("blocks"))
+        return known.join(blocks, "doc_id").select("doc_id", "text", "blocks")
+
+    left_open, spans = found.where("anchor is not null"), [found.where("anchor is null").select("doc_id", "begin", "finish")]
+    if len(frequent):
+        chosen = F.broadcast(spark.createDataFrame([(int(a),) for a in frequent], "anchor long"))
+        windows = tables.save(texts_with(left_open.join(chosen, "anchor", "left_semi")).mapInArrow(_windows(window), "window binary, doc_id long, begin long"))
+        first = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        spans.append(windows.join(first, "window").where("doc_id > first").select("doc_id", "begin", (F.col("begin") + window).alias("finish")))
+        left_open = left_open.join(chosen, "anchor", "left_anti")
+    suffixes = texts_with(left_open).mapInArrow(_suffix_runs(parts), "part int, " + ", ".join(f"{c} binary" for c in _SUFFIX_COLUMNS))
+    spans.append(tables.save(suffixes.groupBy("part").applyInArrow(_merged_suffixes(window, gram), _FOUND_SCHEMA)).select("doc_id", "begin", "finish"))
+    spans = tables.save(reduce(DataFrame.unionByName, spans).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish")).alias("spans")))
     spans = F.broadcast(spans) if spans.count() <= BROADCAST_DOCUMENTS else spans
     return documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
