@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.anchored_blocks import anchored_blocks
 from farelake.llm.suffix_merge import front_coded, merged_runs
-from farelake.llm.text_hashing import byte_slices
+from farelake.llm.text_hashing import byte_slices, mixed
 from farelake.session import RunTables
 from farelake.sources.tables import read_table
 
@@ -83,8 +83,10 @@ def _joined(documents: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tupl
     return documents[first], begins[first], reach[np.append(first[1:], len(documents)) - 1]
 
 
-def _part_of(anchors: np.ndarray, parts: int) -> np.ndarray:
-    return ((anchors.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """An even share of blocks for each part.  Anchors are the smallest hashes
+    of their windows, so they have to be mixed once more."""
+    return (mixed(hashes.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
 def _sorted_classes(anchors, contents, documents, starts):
