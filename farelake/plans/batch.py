@@ -100,10 +100,12 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path)
 
 
-def _month_filter(months: Iterable[str]) -> F.Column:
-    """Pickup-time ranges for whole months, so the filter reaches the scan."""
-    cond = None
-    for m in sorted(set(months)):
+def month_filter(months: Iterable[str | None]) -> F.Column:
+    """Pickup-time ranges for whole months, so the filter reaches the scan;
+    None stands for trips without a pickup time."""
+    months = set(months)
+    cond = F.col(PICKUP_TS).isNull() if None in months else None
+    for m in sorted(months - {None}):
         start = dt.datetime.strptime(m, "%Y-%m")
         end = dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
         c = (F.col(PICKUP_TS) >= wall_clock(start)) & (F.col(PICKUP_TS) < wall_clock(end))
@@ -137,7 +139,7 @@ def backfill_gold_months(silver: DataFrame, gold_path: str, months: Iterable[str
     months = sorted(set(months))
     spark = silver.sparkSession
     shared_root(spark)
-    marts = compute_marts(silver.where(_month_filter(months)))
+    marts = compute_marts(silver.where(month_filter(months)))
     for name in GOLD_MARTS:
         replace_month_partitions(marts[name], f"{gold_path}/{name}")
         written = {r[0] for r in marts[name].select("pickup_month").distinct().collect()}

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from farelake.functions import wall_clock
 from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_FILE
+from farelake.sinks.files import create_if_absent
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -73,25 +74,15 @@ class BronzeLayout:
         return f"{self.root}/_quarantine"
 
 
-def _create_if_absent(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> None:
-    """An empty Parquet table at ``path`` unless one is there ("ignore" mode
-    leaves an existing folder untouched).  A partitioned empty table is a
-    folder without data files."""
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.parquet(path)
-
-
 def ensure_layout(spark: SparkSession, layout: BronzeLayout) -> None:
     """Create the bronze data folder, ledger and quarantine when absent."""
-    _create_if_absent(spark, layout.data, LANDED_SCHEMA, SOURCE_FILE)
-    _create_if_absent(spark, layout.ledger, LEDGER_SCHEMA)
-    _create_if_absent(spark, layout.quarantine, QUARANTINE_SCHEMA)
+    create_if_absent(spark, layout.data, LANDED_SCHEMA, SOURCE_FILE)
+    create_if_absent(spark, layout.ledger, LEDGER_SCHEMA)
+    create_if_absent(spark, layout.quarantine, QUARANTINE_SCHEMA)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partition: str | None = None) -> DataFrame:
-    _create_if_absent(spark, path, schema, partition)
+    create_if_absent(spark, path, schema, partition)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -67,3 +67,13 @@ def partition_counts(spark: SparkSession, folders: Iterable[tuple[str, str, T.St
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def create_if_absent(spark: SparkSession, path: str, schema: T.StructType, partition_column: str | None = None) -> None:
+    """An empty Parquet table at ``path`` unless one is there ("ignore" mode
+    leaves an existing folder untouched).  A partitioned empty table is a
+    folder without data files."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_column:
+        writer = writer.partitionBy(partition_column)
+    writer.parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRIP_RECORDS = "trip_records"
 ZONE_LOOKUP = "zone_lookup"
 FILE_ARRIVALS = "file_arrivals"
+SUMMER_TRIPS = "summer_trips"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -60,12 +60,13 @@ def odd_trips_dir(odd_dir, small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd_trips")
     shutil.copy(f"{odd_dir}/trip_records.parquet", folder / "trip_records.parquet")
     shutil.copy(f"{odd_dir}/file_arrivals.parquet", folder / "file_arrivals.parquet")
+    shutil.copy(f"{odd_dir}/summer_trips.parquet", folder / "summer_trips.parquet")
     shutil.copy(f"{small_dir}/zone_lookup.parquet", folder / "zone_lookup.parquet")
     return str(folder)
 
 
 def duck_for(folder: str):
     con = duckdb.connect()
-    for t in ("trip_records", "zone_lookup", "file_arrivals"):
+    for t in ("trip_records", "zone_lookup", "file_arrivals", "summer_trips"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

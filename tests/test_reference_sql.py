@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelake.plans import batch, building_blocks, full_run, incremental, landing, marts, quality, reports, streams, zone_load
+from farelake.plans import accounts, batch, building_blocks, daily_run, full_run, incremental, landing, marts, quality, reports, streams, zone_load
 from tests.conftest import duck_for
 from tests.helpers import bag, duck_rows, spark_rows
 
@@ -62,6 +62,10 @@ CASES = {
     "speed": (quality.implausible_speed_trips_query, quality.IMPLAUSIBLE_SPEED_TRIPS_SQL),
     "refunds": (quality.refund_reversal_pairs_query, quality.REFUND_REVERSAL_PAIRS_SQL),
     "arrival_audit": (quality.file_arrival_audit_query, quality.FILE_ARRIVAL_AUDIT_SQL),
+    "ledger": (accounts.settled_trip_ledger_query, accounts.SETTLED_TRIP_LEDGER_SQL),
+    "under_way": (accounts.trips_under_way_query, accounts.TRIPS_UNDER_WAY_BY_HOUR_SQL),
+    "next_pickup": (accounts.next_pickup_after_dropoff_query, accounts.NEXT_PICKUP_AFTER_DROPOFF_SQL),
+    "daily_run": (daily_run.daily_gold_run_query, daily_run.DAILY_RUN_REPORT_SQL),
     "landing": (landing.bronze_landing_query, landing.LANDED_ROWS_SQL),
     "incremental_silver": (incremental.silver_incremental_merge_query, batch.SILVER_ROWS_SQL),
     "chain": (full_run.trips_to_gold_run_query, full_run.CHAIN_REPORT_SQL),
@@ -89,7 +93,7 @@ ODD_CASES = [
     "payment_type_mart", "location_frequency_mart", "fare_by_distance_mart", "tip_by_payment_mart",
     "clean_row_count", "silver", "zone_load", "zone_upsert", "zone_history", "zone_changes",
     "zone_collisions", "monthly_revenue", "top_pairs", "zone_rank", "rolling_borough", "zone_mom",
-    "quarantine", "quality_report", "duplicates", "dedupe_silver", "orphans", "refunds",
+    "quarantine", "quality_report", "duplicates", "dedupe_silver", "orphans", "refunds", "ledger",
     "arrival_audit", "landing", "chain", "passenger_filter", "payment_labels", "rate_code_labels",
     "distance_labels", "month_key",
 ]
