@@ -51,8 +51,8 @@ PART_BYTES = 6 << 20
 SAMPLED_SHARE = 4096
 FREQUENT = 20
 FREQUENT_ANCHORS = 100_000
-#: Up to this many documents' spans are sent to the texts; more meet them in a shuffle.
-BROADCAST_DOCUMENTS = 1_000_000
+#: Up to this many spans are sent to the texts; more meet them in a shuffle.
+BROADCAST_SPANS = 500_000
 
 _RUN_SCHEMA = "part int, doc_id long, begin long, finish long, anchors binary, contents binary, documents binary, starts binary, sizes binary"
 _FOUND_SCHEMA = "doc_id long, begin long, finish long, anchor long, distance int"
@@ -291,6 +291,16 @@ def _windows(window: int):
     return windows
 
 
+def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans, of which one passage has many, as few."""
+    for batch in batches:
+        spans = batch.column("spans")
+        rows, begins, ends = _joined(spans.value_parent_indices().to_numpy(), *(spans.flatten().field(c).to_numpy() for c in ("begin", "finish")))
+        offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+        united = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(begins), pa.array(ends)], names=["begin", "finish"]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), united], names=["doc_id", "spans"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [[], [], [], [], []]
@@ -299,7 +309,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept, removed, n, at = [], 0, 0, 0
             if spans.is_valid:
                 begins, ends = (spans.values.field(c).to_numpy() for c in ("begin", "finish"))
-                _, begins, ends = _joined(np.zeros(len(begins), dtype=np.int64), begins, ends)
                 for begin, end in zip(begins.tolist(), ends.tolist()):
                     kept.append(data[at:begin])
                     removed, n, at = removed + end - begin, n + 1, end
@@ -331,6 +340,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, gram: i
     frequent = _frequent_anchors(known, window, gram)
     runs = known.mapInArrow(_block_runs(window, gram, parts, frequent), _RUN_SCHEMA)
     found = tables.save(runs.groupBy("part").applyInArrow(_merged_blocks(window, frequent), _FOUND_SCHEMA))
+    # The runs are twice as large as the texts.  Spark deletes shuffled data that
+    # nothing refers to when the driver collects garbage, which may take long.
+    del runs
+    spark._jvm.System.gc()
 
     def texts_with(blocks: DataFrame) -> DataFrame:
         blocks = blocks.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish", "anchor", "distance")).alias("blocks"))
@@ -345,8 +358,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, gram: i
         left_open = left_open.join(chosen, "anchor", "left_anti")
     suffixes = texts_with(left_open).mapInArrow(_suffix_runs(parts), "part int, " + ", ".join(f"{c} binary" for c in _SUFFIX_COLUMNS))
     spans.append(tables.save(suffixes.groupBy("part").applyInArrow(_merged_suffixes(window, gram), _FOUND_SCHEMA)).select("doc_id", "begin", "finish"))
-    spans = tables.save(reduce(DataFrame.unionByName, spans).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish")).alias("spans")))
-    spans = F.broadcast(spans) if spans.count() <= BROADCAST_DOCUMENTS else spans
+    spans = tables.save(reduce(DataFrame.unionByName, spans).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish")).alias("spans"))
+                       .mapInArrow(_united, "doc_id long, spans array<struct<begin: long, finish: long>>"))
+    n_spans = spans.agg(F.sum(F.size("spans"))).first()[0] or 0
+    spans = F.broadcast(spans) if n_spans <= BROADCAST_SPANS else spans
     return documents.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
