@@ -84,8 +84,7 @@ def _joined(documents: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tupl
 
 
 def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """An even share of blocks for each part.  Anchors are the smallest hashes
-    of their windows, so they have to be mixed once more."""
+    """An even share of blocks for each part."""
     return (mixed(hashes.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
@@ -101,11 +100,18 @@ def _sorted_classes(anchors, contents, documents, starts):
     return order, new_anchor, new, documents[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else documents
 
 
+def _blocks(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Anchored blocks, their anchors in 48 bits to save space.  Different
+    anchors that become equal only cause a comparison more."""
+    anchors, *rest = anchored_blocks(data, offsets, window, gram)
+    return (mixed(anchors.view(np.uint64)) >> np.uint64(16)).view(np.int64), *rest
+
+
 def _anchor_counts(window: int, gram: int):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in byte_slices(batch.column("text")):
-                found = np.unique(np.stack(anchored_blocks(data, offsets, window, gram)[:2]), axis=1)
+                found = np.unique(np.stack(_blocks(data, offsets, window, gram)[:2]), axis=1)
                 anchors, n = np.unique(found[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(n)], names=["anchor", "n"])
 
@@ -150,7 +156,7 @@ def _block_runs(window: int, gram: int, parts: int, frequent: np.ndarray):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for first, data, offsets in byte_slices(batch.column("text")):
-                anchors, contents, rows, starts, sizes, distances = anchored_blocks(data, offsets, window, gram)
+                anchors, contents, rows, starts, sizes, distances = _blocks(data, offsets, window, gram)
                 if len(anchors):
                     waiting.append((anchors, contents, ids[first + rows], starts - offsets[rows], sizes << 8 | distances))
                     n += len(anchors)
@@ -340,10 +346,6 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, gram: i
     frequent = _frequent_anchors(known, window, gram)
     runs = known.mapInArrow(_block_runs(window, gram, parts, frequent), _RUN_SCHEMA)
     found = tables.save(runs.groupBy("part").applyInArrow(_merged_blocks(window, frequent), _FOUND_SCHEMA))
-    # The runs are twice as large as the texts.  Spark deletes shuffled data that
-    # nothing refers to when the driver collects garbage, which may take long.
-    del runs
-    spark._jvm.System.gc()
 
     def texts_with(blocks: DataFrame) -> DataFrame:
         blocks = blocks.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "finish", "anchor", "distance")).alias("blocks"))
