@@ -54,13 +54,14 @@ def quarantine_reasons(bronze: DataFrame, zones: DataFrame | SizedDimension) ->
 
 
 def late_trip_rows(bronze: DataFrame) -> DataFrame:
-    """Rows per (file, pickup month) whose pickup month is not the file's."""
+    """Rows per (file, pickup month) whose pickup month is not the file's, or
+    is not known."""
     counts = bronze.groupBy(SOURCE_FILE, month_bucket(PICKUP_TS).alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     return counts.select(
         SOURCE_FILE, file_month().alias("file_month"), "pickup_month", "rows"
-    ).where(~F.col("pickup_month").eqNullSafe(F.col("file_month"))).withColumn(
+    ).where(F.col("pickup_month").isNull() | ~F.col("pickup_month").eqNullSafe(F.col("file_month"))).withColumn(
         "earlier", F.col("pickup_month") < F.col("file_month")
     )
 

@@ -42,7 +42,8 @@ def monthly_revenue_summary(silver: DataFrame) -> DataFrame:
     """Trips, passengers, miles and each money component per pickup month."""
     surcharge = None
     for c in SURCHARGE_COMPONENTS:
-        term = cents(F.coalesce(F.col(c), F.lit(0.0)))
+        # A surcharge that is no number counts as none, and leaves the others.
+        term = F.coalesce(cents(c), cents(F.lit(0.0)))
         surcharge = term if surcharge is None else surcharge + term
     return silver.groupBy(pickup_month()).agg(
         _rows().alias("trips"),

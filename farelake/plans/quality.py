@@ -114,7 +114,7 @@ WHERE passenger_count IS NULL OR NOT pu_known OR NOT do_known
 LATE_TRIP_ROWS_SQL = f"""
 SELECT source_file, {_FM} AS file_month, pickup_month, rows, pickup_month < {_FM} AS earlier
 FROM (SELECT source_file, {_M} AS pickup_month, count(*) AS rows FROM trip_records GROUP BY ALL)
-WHERE pickup_month IS DISTINCT FROM {_FM}
+WHERE pickup_month IS NULL OR pickup_month IS DISTINCT FROM {_FM}
 """
 
 TRIP_QUALITY_REPORT_SQL = with_views(ZONE_VIEWS, _KNOWN + f"""

@@ -129,7 +129,7 @@ MONTHLY_REVENUE_SUMMARY_SQL = with_views(SILVER_VIEWS, f"""
 SELECT {_M} AS pickup_month, count(*) AS trips, sum(passenger_count) AS passengers,
        sum(trip_distance) FILTER (WHERE NOT isnan(trip_distance)) AS miles,
        {_xsum('fare_amount')} AS fare, {_xsum('tip_amount')} AS tips, {_xsum('tolls_amount')} AS tolls,
-       CAST(sum({' + '.join(_C.format(f'coalesce({c}, 0)') for c in R.SURCHARGE_COMPONENTS)}) AS DOUBLE) AS surcharges,
+       CAST(sum({' + '.join(f'coalesce({_C.format(c)}, 0)' for c in R.SURCHARGE_COMPONENTS)}) AS DOUBLE) AS surcharges,
        {_xsum('total_amount')} AS total
 FROM silver GROUP BY ALL
 """)

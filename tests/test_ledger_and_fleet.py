@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from farelake.operators.ledger import monthly_ledger
 from farelake.operators.occupancy import trips_under_way
+from farelake.operators.quality import late_trip_rows
+from farelake.operators.reports import monthly_revenue_summary
 from farelake.operators.waiting import next_pickups
 from farelake.plans.accounts import settled_trips, write_ledger
-from farelake.operators.ledger import monthly_ledger
 from farelake.schema import BRONZE_SCHEMA
 from tests.helpers import bag, spark_rows
 
@@ -93,3 +95,13 @@ def test_next_pickups_match_a_search(spark, some_trips):
     found = spark_rows(next_pickups(spark.createDataFrame(some_trips + [some_trips[0]] * 2500, BRONZE_SCHEMA)))
     assert bag(found) == bag(wanted)
     assert next_pickups(spark.createDataFrame([], BRONZE_SCHEMA)).count() == 0
+
+
+def test_odd_values_leave_the_rest_of_a_row(spark):
+    """A surcharge that is no number, and a file and trip without a month."""
+    odd = list(trip())
+    odd[11], odd[12] = float("nan"), 0.5
+    timeless = (*trip(pickup=None)[:-1], "trips.parquet")
+    rows = spark.createDataFrame([tuple(odd), trip(), timeless], BRONZE_SCHEMA)
+    assert {r["pickup_month"]: r["surcharges"] for r in monthly_revenue_summary(rows).collect()} == {"2024-03": 0.5, None: 0.0}
+    assert spark_rows(late_trip_rows(rows)) == [("trips.parquet", None, None, 1, None)]
