@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators import graph as G
+from farelake.operators.routes import FASTEST_ROUTES_SQL, ROUTE_VIEWS, direct_routes, fastest_routes
 from farelake.plans.context import TripTables
+from farelake.plans.marts import SILVER_VIEWS
 from farelake.session import shared_root
+from farelake.sql_text import with_views
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +42,15 @@ def zone_communities_query(spark: SparkSession, data_dir: str, min_trips: int =
     return comm.join(sizes, "community").select(
         F.col("id").cast("int").alias("locationid"), F.col("community").cast("int").alias("community"), "community_size"
     )
+
+
+def zone_fastest_routes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travel minutes between zones, filled in through other zones where
+    direct trips are too few or slower."""
+    shared_root(spark)
+    return fastest_routes(direct_routes(TripTables(spark, data_dir).silver))
+
+
+# Reference SQL (DuckDB).
+
+ZONE_FASTEST_ROUTES_SQL = with_views(SILVER_VIEWS + ROUTE_VIEWS, FASTEST_ROUTES_SQL)

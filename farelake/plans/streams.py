@@ -15,6 +15,7 @@ from farelake.plans.landing import BronzeLayout, landed_file_summary
 from farelake.session import new_run_dir
 from farelake.sources.tables import FILE_ARRIVALS, TRIP_RECORDS
 from farelake.streaming import jobs as S
+from farelake.streaming.silence import ACTIVITY_KEYS, ACTIVITY_SCHEMA, vendor_activity, vendor_silences
 from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS
 from farelake.plans.batch import SILVER_ROWS_SQL
 from farelake.plans.marts import PAYMENT_TYPE_MART_SQL
@@ -69,6 +70,14 @@ def stream_hourly_pickups_watermarked_query(spark: SparkSession, data_dir: str)
     return spark.read.schema(S.ZONE_WINDOW_SCHEMA).parquet(f"{run}/windows")
 
 
+def stream_vendor_silence_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than an hour in which a meter vendor sent no trips, to
+    notice outages."""
+    run = new_run_dir(spark, "stream_vendors")
+    _twice(lambda: S.start_changelog(vendor_activity(_trips(spark, data_dir)), f"{run}/changes", f"{run}/_checkpoint"))
+    return vendor_silences(S.current_from_changelog(spark, f"{run}/changes", ACTIVITY_SCHEMA, ACTIVITY_KEYS))
+
+
 def stream_dedupe_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed trip rows with exact repeats dropped."""
     run = new_run_dir(spark, "stream_dedupe")

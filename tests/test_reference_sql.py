@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from farelake.plans import accounts, batch, building_blocks, daily_run, full_run, incremental, landing, marts, quality, reports, streams, zone_load
+from farelake.plans import accounts, batch, building_blocks, daily_run, full_run, graph, incremental, landing, marts, quality, reports, streams, zone_load
+from farelake.streaming.silence import VENDOR_SILENCES_SQL
 from tests.conftest import duck_for
 from tests.helpers import bag, duck_rows, spark_rows
 
@@ -72,6 +73,8 @@ CASES = {
     "stream_silver": (streams.stream_bronze_to_silver_query, streams.STREAMED_SILVER_SQL),
     "stream_payments": (streams.stream_monthly_payment_totals_query, streams.STREAMED_PAYMENT_TOTALS_SQL),
     "stream_zone_hours": (streams.stream_zone_activity_windows_query, streams.ZONE_HOUR_COUNTS_SQL),
+    "stream_silences": (streams.stream_vendor_silence_query, VENDOR_SILENCES_SQL),
+    "fastest_routes": (graph.zone_fastest_routes_query, graph.ZONE_FASTEST_ROUTES_SQL),
     "stream_dedupe": (streams.stream_dedupe_trips_query, streams.DISTINCT_TRIP_ROWS_SQL),
     "stream_landing": (streams.stream_file_landing_query, streams.STREAMED_LANDED_FILES_SQL),
     "glob_scan": (building_blocks.scan_parquet_glob_query, building_blocks.SILVER_GLOB_SQL),
