@@ -6,11 +6,12 @@ unbroken string gets a battery of randomness tests for the encoding that its
 characters suggest:
 
 * chi-squared: how evenly it uses the encoding's alphabet;
-* runs: how often neighbours switch between the alphabet's halves;
+* runs: how often neighbours switch between digits, capitals and small letters;
 * serial correlation: whether a symbol says something about the next.
 
-A string that is random by the last two is a finding if its use of the
-alphabet is too even for ordinary writing.  The chance of that (its p-value)
+A string is a finding if the last two allow that it is random, and the first
+two together say that ordinary writing is neither so even nor so mixed.  The
+chance of that (their combined p-value)
 depends on the length, and the share of false findings is controlled with the
 Benjamini-Hochberg rule among strings of similar length, so that a corpus of a
 billion short words does not drown the long keys.  All of this is built-in
@@ -31,13 +32,16 @@ ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 KINDS = {"assign": (ASSIGNED, 6), "access": ("AKIA[A-Z0-9]+", 20), "hex": ("[0-9a-f]+", 24)}
 UNBROKEN = "[A-Za-z0-9+/_=-]{20,}"
 
-#: Encodings from the narrowest: its pattern, its alphabet, and the chance
-#: that two characters of ordinary writing in these characters are equal
-#: (a tenth for decimal numbers, 0.066 for prose).
+#: Encodings from the narrowest: its pattern; its alphabet, a text for each
+#: class of characters; the chance that two characters of ordinary writing in
+#: these characters are equal (a tenth for decimal numbers, 0.066 for prose);
+#: and the chance that neighbours there are of different classes.  Words and
+#: numbers are several characters long, and names like ``thisOrThat`` switch
+#: between capitals and small letters more often.
 ENCODINGS = {
-    "hex": ("^[0-9a-fA-F]+$", "0123456789abcdef", 0.1),
-    "base32": ("^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
-    "base64": ("^", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.066),
+    "hex": ("^[0-9a-fA-F]+$", ("0123456789", "abcdef"), 0.1, 0.2),
+    "base32": ("^[A-Z2-7]+=*$", ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "234567"), 0.066, 0.1),
+    "base64": ("^", ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", "+/"), 0.066, 0.4),
 }
 FALSE_SHARE = 0.01
 #: A string is not random if a test of order exceeds this many standard deviations.
@@ -103,26 +107,40 @@ def _tail(z: Column) -> Column:
 def _level(found: Column) -> Column:
     """How unlikely ordinary writing is to look this random: the p-value's
     tenths of powers of ten, rounded down; -1 if a test of order fails."""
-    def tested(symbols: Column, alphabet: str, equal: float) -> Column:
-        k, n = len(alphabet), F.size(symbols)
+    def tested(symbols: Column, classes: tuple[str, ...], equal: float, mixed: float) -> Column:
+        k, n = sum(map(len, classes)), F.size(symbols)
         counts = F.transform(F.array_distinct(symbols), lambda s: F.size(F.filter(symbols, lambda x: x == s)))
         chi = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * c) * k / n - n
         excess = n * (k * equal - 1)
-        chance = _tail((chi - (k - 1 + excess)) / F.sqrt(2 * (k - 1 + 2 * excess)))
-        # Symbols around the middle of the alphabet, for both tests of order.
+        even = (k - 1 + excess - chi) / F.sqrt(2 * (k - 1 + 2 * excess))
+
+        # Neighbours of different classes, as in ordinary writing and as in random strings.
+        ends = [sum(map(len, classes[:c])) for c in range(1, len(classes))]
+        kinds = F.transform(symbols, lambda s: sum(((s > end).cast("int") for end in ends), F.lit(0)))
+        neighbours = _bound(kinds, lambda c: F.zip_with(F.slice(c, 1, n - 1), F.slice(c, 2, n - 1), lambda a, b: (a != b).cast("int")))
+        random_mix = 1 - sum((len(c) / k) ** 2 for c in classes)
+
+        def beyond(switches: Column, share: float) -> Column:
+            return (switches - (n - 1) * share) / F.sqrt((n - 1) * share * (1 - share))
+
+        # Symbols around the middle of the alphabet.
         centred = F.transform(symbols, lambda s: s - (k + 1) / 2)
         pairs = F.zip_with(F.slice(centred, 1, n - 1), F.slice(centred, 2, n - 1), lambda a, b: a * b)
-        switches = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + F.when(p < 0, 1.0).otherwise(0.0))
-        runs = F.abs(switches - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         serial = F.abs(F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p)) / (F.sqrt(n - 1) * (k * k - 1) / 12)
-        random = (runs <= ORDER_LIMIT) & (serial <= ORDER_LIMIT)
-        return F.when(random, F.least(F.floor(-10 * F.log10(F.greatest(chance, F.lit(1e-30)))), F.lit(LEVELS)).cast("int")).otherwise(-1)
+
+        def level(switches: Column) -> Column:
+            random = (beyond(switches, random_mix) >= -ORDER_LIMIT) & (serial <= ORDER_LIMIT)
+            chance = _bound(-(even + beyond(switches, mixed)) / 2 ** 0.5, _tail)
+            return F.when(random, F.least(F.floor(-10 * F.log10(F.greatest(chance, F.lit(1e-30)))), F.lit(LEVELS)).cast("int")).otherwise(-1)
+
+        return _bound(_total(neighbours), level)
 
     level = F.lit(-1)
-    for pattern, alphabet, equal in reversed(ENCODINGS.values()):
+    for pattern, classes, equal, mixed in reversed(ENCODINGS.values()):
+        alphabet = "".join(classes)
         text = F.lower(found) if alphabet.islower() else F.translate(found, "-_=", "+/")
         symbols = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(alphabet), c))
-        level = F.when(found.rlike(pattern), _bound(symbols, lambda s: tested(s, alphabet, equal))).otherwise(level)
+        level = F.when(found.rlike(pattern), _bound(symbols, lambda s: tested(s, classes, equal, mixed))).otherwise(level)
     return level
 
 
@@ -162,10 +180,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     found = found.withColumn("base", F.array_sort(F.concat(*KINDS)))
 
     def is_random(m: Column) -> Column:
-        chosen = F.lit(False)
-        for stratum, level in limits.items():
-            chosen = chosen | ((_stratum(m["found"]) == stratum) & (_level(m["found"]) >= level))
-        return chosen & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+        known = F.create_map(*(F.lit(x) for limit in limits.items() for x in limit)) if limits else F.lit(None).cast("map<int,int>")
+        chosen = _level(m["found"]) >= F.try_element_at(known, _stratum(m["found"]))
+        return F.coalesce(chosen, F.lit(False)) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
 
     added = F.transform(F.filter("unbroken", is_random), lambda m: F.struct(
         m["start"].alias("start"), F.lit(len(KINDS)).alias("order"), m["end"].alias("end"), F.lit("random").alias("kind")))
