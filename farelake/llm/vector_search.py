@@ -8,6 +8,7 @@ merged per query: within each task first, then after one shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,6 +81,12 @@ def _best_per_id(ids: np.ndarray, scores: np.ndarray, axis: int) -> tuple[np.nda
     return (ids, scores) if len(distinct) == len(ids) else (distinct, np.maximum.reduceat(scores, starts, axis=axis))
 
 
+def _side(rows: int, block: int) -> int:
+    """Into how many parts a side of the grid is dealt: the root of its number
+    of blocks.  So the copies sent grow more slowly than the products made."""
+    return math.isqrt(max(rows - 1, 0) // block) + 1
+
+
 def _best_of_tiles(k: int):
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,22 +123,24 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = 5, id_column: st
     and vectors of different lengths are not compared.  Returns ``query_id,
     rank`` (from 1)``, vec_id, score``; ties go to the smaller id, and a query
     with fewer candidates has fewer rows."""
-    spark = vectors.sparkSession
-    columns = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), is_query.alias("is_query"))
+    size = rows.agg(F.count(F.lit(1)).alias("candidates"), F.count_if("is_query").alias("queries")).first()
+    columns, lanes = _side(size["candidates"], CANDIDATE_BLOCK), _side(size["queries"], QUERY_BLOCK)
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0)).where(sound)
     rows = rows.withColumn("dimensions", F.size("vector"))
     queries = rows.where("is_query").select("id", "dimensions", "vector").mapInArrow(_blocks(QUERY_BLOCK), _BLOCK_SCHEMA)
     candidates = rows.select("id", "dimensions", "vector").mapInArrow(_blocks(CANDIDATE_BLOCK), _BLOCK_SCHEMA)
 
-    # Candidate blocks are dealt over columns; each query block goes to all of them.
+    # Candidate blocks are dealt over the columns of a grid and query blocks over
+    # its lanes; each block goes to every cell of its own column or lane.
     queries = queries.select(
         "dimensions", F.col("ids").alias("query_ids"), F.col("width").alias("query_width"), F.col("components").alias("query_components"),
-        F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"))
-    candidates = candidates.withColumn("column", F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int"))
-    tiles = candidates.join(queries, ["dimensions", "column"])
+        F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int").alias("lane"), F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column"))
+    candidates = candidates.select(
+        "*", F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int").alias("column"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+    tiles = candidates.join(queries, ["dimensions", "column", "lane"])
     lists = tiles.mapInArrow(_best_of_tiles(k), "query_id long, vec_id long, score long")
     # Rows that share an id can lie in different blocks.
     lists = lists.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
