@@ -6,7 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from farelake.plans import accounts, batch, building_blocks, daily_run, full_run, graph, incremental, landing, marts, quality, reports, streams, zone_load
+from farelake.plans import accounts, batch, building_blocks, daily_run, full_run, graph, incremental, landing, marts, publication, quality, reports, streams, zone_load
+from farelake.operators.drift import COLUMN_DRIFT_SQL
 from farelake.streaming.silence import VENDOR_SILENCES_SQL
 from tests.conftest import duck_for
 from tests.helpers import bag, duck_rows, spark_rows
@@ -75,6 +76,8 @@ CASES = {
     "stream_zone_hours": (streams.stream_zone_activity_windows_query, streams.ZONE_HOUR_COUNTS_SQL),
     "stream_silences": (streams.stream_vendor_silence_query, VENDOR_SILENCES_SQL),
     "fastest_routes": (graph.zone_fastest_routes_query, graph.ZONE_FASTEST_ROUTES_SQL),
+    "public_release": (publication.public_trip_release_query, publication.PUBLIC_TRIP_RELEASE_SQL),
+    "season_drift": (publication.season_drift_report_query, COLUMN_DRIFT_SQL),
     "stream_dedupe": (streams.stream_dedupe_trips_query, streams.DISTINCT_TRIP_ROWS_SQL),
     "stream_landing": (streams.stream_file_landing_query, streams.STREAMED_LANDED_FILES_SQL),
     "glob_scan": (building_blocks.scan_parquet_glob_query, building_blocks.SILVER_GLOB_SQL),
