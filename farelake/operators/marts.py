@@ -136,6 +136,11 @@ def sort_mart(name: str, mart: DataFrame) -> DataFrame:
     return mart.orderBy(*mart_order(name))
 
 
+MEASURE_LABELS = ("payment_name", "rate_code_name", "distance_bucket", "PU_zone", "DO_zone")
+MEASURE_TYPES = ("_gid long, pickup_month string, payment_name string, rate_code_name string, distance_bucket string, PU_zone string, DO_zone string, "
+                 "rows long, total_sum decimal(28,2), total_n long, fare_sum decimal(28,2), fare_n long, tip_sum decimal(28,2), tip_n long")
+
+
 def mart_measures(silver: DataFrame) -> DataFrame:
     """One scan of silver aggregated under five grouping sets at once:
     (month, payment_name), (month, rate_code_name), (month, distance_bucket),
@@ -153,9 +158,8 @@ def mart_measures(silver: DataFrame) -> DataFrame:
         cents("fare_amount").alias("fare"),
         cents("tip_amount").alias("tip"),
     )
-    keys = ["payment_name", "rate_code_name", "distance_bucket", "PU_zone", "DO_zone"]
-    sets = [("pickup_month", k) for k in keys]
-    return labelled.groupingSets(sets, "pickup_month", *keys).agg(
+    sets = [("pickup_month", k) for k in MEASURE_LABELS]
+    return labelled.groupingSets(sets, "pickup_month", *MEASURE_LABELS).agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("rows"),
         F.sum("total").alias("total_sum"),
@@ -167,6 +171,19 @@ def mart_measures(silver: DataFrame) -> DataFrame:
     )
 
 
+def add_measures(measures: DataFrame) -> DataFrame:
+    """One set of measures from those of separate batches of silver rows.  Sums
+    are decimals, so they are the same as from one scan of all batches."""
+    sums = ["rows", "total_sum", "total_n", "fare_sum", "fare_n", "tip_sum", "tip_n"]
+    return measures.groupBy("_gid", "pickup_month", *MEASURE_LABELS).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def month_totals(measures: DataFrame) -> DataFrame:
+    """Silver rows per pickup month and their total charged, from measures."""
+    return measures.where(F.col("_gid") == _gid(0)).groupBy("pickup_month").agg(
+        F.sum("rows").alias("month_rows"), F.sum("total_sum").cast("double").alias("month_total"))
+
+
 def _gid(key_index: int, n_keys: int = 5) -> int:
     # grouping_id() sets a bit for every grouping column left out of a set,
     # the first column (pickup_month, in every set) being the most

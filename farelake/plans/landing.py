@@ -28,12 +28,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.functions import wall_clock
 from farelake.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, SOURCE_FILE
+from farelake.session import run_together, shared_root
 from farelake.sinks.files import create_if_absent
 
 LEDGER_SCHEMA = T.StructType(
@@ -110,7 +111,7 @@ def first_successes(arrivals: DataFrame) -> DataFrame:
     )
 
 
-#: Up to this many new files are named in the filter on the contents' scan.
+#: Up to this many new files are fetched, and named in the filter on the contents' scan.
 PUSHED_FILES = 1000
 
 
@@ -134,30 +135,43 @@ def land_arrivals(
     spark = arrivals.sparkSession
     ensure_layout(spark, layout)
     seen = arrivals if until is None else arrivals.where(F.col("arrived_at") <= wall_clock(until))
-    ledger = read_ledger(spark, layout)
-    new = (
-        first_successes(seen)
-        .join(ledger.select("file_name"), "file_name", "left_anti")
-        .checkpoint(eager=True)
-    )
-    n_new = new.count()
+    return LandingRun(*run_together(lambda: _land_new_files(spark, seen, contents, layout), lambda: _quarantine_errors(spark, seen, layout)))
+
+
+def _held(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, list[Row] | None, int]:
+    """Rows that stay as they are while the tables behind them grow, and their
+    number.  A few, as a run usually has, are fetched and returned too."""
+    few = rows.limit(PUSHED_FILES + 1).collect()
+    if len(few) <= PUSHED_FILES:
+        return spark.createDataFrame(few, rows.schema).coalesce(1), few, len(few)
+    shared_root(spark)
+    rows = rows.checkpoint(eager=True)
+    return rows, None, rows.count()
+
+
+def _land_new_files(spark: SparkSession, seen: DataFrame, contents: DataFrame, layout: BronzeLayout) -> int:
+    landed = read_ledger(spark, layout).select("file_name")
+    new, few, n_new = _held(spark, first_successes(seen).join(landed, "file_name", "left_anti"))
     if n_new:
-        if n_new <= PUSHED_FILES:
+        if few is not None:
             # As a filter on the scan, the names keep other files from being read.
-            contents = contents.where(F.col(SOURCE_FILE).isin(*(r[0] for r in new.select("file_name").collect())))
+            contents = contents.where(F.col(SOURCE_FILE).isin(*(r["file_name"] for r in few)))
         rows = contents.join(
             F.broadcast(new.select(F.col("file_name").alias(SOURCE_FILE), "landed_by")), SOURCE_FILE
         ).select(*BRONZE_COLUMNS, "landed_by")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SOURCE_FILE).parquet(layout.data))
         new.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(layout.ledger)
+    return n_new
+
+
+def _quarantine_errors(spark: SparkSession, seen: DataFrame, layout: BronzeLayout) -> int:
     errors = seen.where(F.col("http_status") != 200).select(*QUARANTINE_SCHEMA.fieldNames())
     known = _read_or_empty(spark, layout.quarantine, QUARANTINE_SCHEMA).select("arrival_id")
-    fresh_errors = errors.join(known, "arrival_id", "left_anti").checkpoint(eager=True)
-    n_err = fresh_errors.count()
-    if n_err:
-        fresh_errors.write.mode("append").parquet(layout.quarantine)
-    return LandingRun(n_new, n_err)
+    fresh, _, n_fresh = _held(spark, errors.join(known, "arrival_id", "left_anti"))
+    if n_fresh:
+        fresh.write.mode("append").parquet(layout.quarantine)
+    return n_fresh
 
 
 def landed_file_summary(spark: SparkSession, layout: BronzeLayout) -> DataFrame:

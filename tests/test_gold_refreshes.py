@@ -13,6 +13,7 @@ from farelake.plans.context import TripTables
 from farelake.plans.daily_run import read_daily_report, run_day, run_days
 from farelake.plans.full_run import RunFolders
 from farelake.plans.incremental import read_partitioned_silver
+from farelake.plans.landing import read_ledger
 from farelake.plans.mart_refresh import refresh_gold_with_report
 from farelake.schema import GOLD_MARTS, PICKUP_TS, SILVER_COLUMNS
 from farelake.sinks.files import read_partitioned
@@ -47,6 +48,19 @@ def test_daily_runs_end_like_a_full_rebuild(spark, small_dir, tmp_path):
     assert bag(spark_rows(read_partitioned_silver(spark, folders.silver))) == silver
 
 
+def test_a_daily_run_does_not_read_the_silver_rows_of_earlier_days(spark, small_dir, tmp_path):
+    tables, folders = TripTables(spark, small_dir), RunFolders(str(tmp_path / "daily"))
+    report = spark_rows(run_days(tables.file_arrivals, tables.bronze, tables.zone_dimension, folders))
+    last, gold = max(r[0] for r in report), _gold(spark, folders.gold)
+    days = dict(read_ledger(spark, folders.bronze).selectExpr("file_name", "to_date(landed_at)").collect())
+    for file, day in days.items():
+        for path in glob.glob(f"{folders.silver}/source_file={file}/*.parquet") if day < last else []:
+            with open(path, "wb") as broken:
+                broken.write(b"unreadable, made up for this test")
+    run_day(tables.file_arrivals, tables.bronze, tables.zone_dimension, folders, last)
+    assert _gold(spark, folders.gold) == gold and bag(spark_rows(read_daily_report(spark, folders))) == bag(report)
+
+
 def test_refresh_reports_written_rows_and_removed_months(spark, small_dir, tmp_path):
     silver, gold = TripTables(spark, small_dir).silver, str(tmp_path / "gold")
     timeless = silver.limit(5).withColumn(PICKUP_TS, F.lit(None).cast("timestamp_ntz"))
