@@ -38,16 +38,29 @@ SENTINEL = -1.0
 log = logging.getLogger(__name__)
 
 
+#: Learners keep several copies of a task's rows in memory and read them in
+#: every iteration, so a task gets about this many at most.
+TRAINING_ROWS = 500_000
+
+
+def dealt_for_training(rows: DataFrame, n: int) -> DataFrame:
+    """``n`` training rows in parts of bounded size, however large the parts
+    are in which they were read."""
+    return rows.repartition(-(-n // TRAINING_ROWS)) if n > TRAINING_ROWS else rows
+
+
 def _fit_or_constant(pipeline: Pipeline, train: DataFrame, what: str):
     """Fit ``pipeline``; with no training rows there is nothing to learn, so
     a warning is logged and ``None`` is returned (callers then predict a
     constant 0)."""
-    if train.limit(1).count() == 0:
+    n = train.count()
+    if n == 0:
         log.warning("no training rows for the %s; predicting 0", what)
         return None
     # Iterative learners read their input many times.
     inputs = next(stage.getInputCols() for stage in pipeline.getStages() if isinstance(stage, VectorAssembler))
-    kept = train.select(*inputs, *{stage.getLabelCol() for stage in pipeline.getStages() if stage.hasParam("labelCol")} - set(inputs)).persist()
+    columns = train.select(*inputs, *{stage.getLabelCol() for stage in pipeline.getStages() if stage.hasParam("labelCol")} - set(inputs))
+    kept = dealt_for_training(columns, n).persist()
     model = pipeline.fit(kept)
     kept.unpersist()
     return model

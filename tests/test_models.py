@@ -111,3 +111,10 @@ def test_anomaly_scores_rank_planted_cases_first(spark, silver):
     usual = top.where(~F.col("source_file").isin(*cases)).agg(F.percentile("score", 0.5)).first()[0]
     assert top.where(F.col("source_file").isin("fare", "distance") & (F.col("score") > 10 * usual)).count() == 2
     assert top.where("source_file = 'pair'").first()["pair_z"] == top.agg(F.max("pair_z")).first()[0]
+
+
+def test_training_rows_read_in_one_large_part_are_dealt_to_several_tasks(spark):
+    n = 2 * ML.TRAINING_ROWS + 1
+    dealt = ML.dealt_for_training(spark.range(n).coalesce(1), n)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and max(sizes) <= ML.TRAINING_ROWS
