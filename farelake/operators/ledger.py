@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from farelake.functions import cents, exact_sum, pickup_month
-from farelake.operators.quality import REVERSAL_KEYS, exact_row_counts
+from farelake.operators.quality import REVERSAL_KEYS, exact_row_counts, split_by_hash
 from farelake.schema import BRONZE_COLUMNS
+from farelake.session import RunTables
 
 SETTLED, CANCELLED, OPEN_REFUND = "settled", "cancelled", "open_refund"
 
@@ -49,14 +50,17 @@ def settle_trips(rows: DataFrame) -> DataFrame:
     refunds = keyed.where(refund & complete)
     counts = refunds.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("n"))
     counts = F.broadcast(counts) if counts.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS else counts
-    trips = keyed.where(complete & (total > 0))
+    # Most trips have no refund, which the hashes of the refunds' keys tell
+    # without a shuffle; only the others meet the refunds.
+    hashes = RunTables(rows.sparkSession, "refund-hashes").save(refunds.select(F.xxhash64(*_KEYS).alias("_hash")).distinct())
+    trips, untouched = split_by_hash(keyed.where(complete & (total > 0)), _KEYS, hashes)
     claimed = _numbered(trips, counts)
     reversible = trips.join(counts, _KEYS, "left_semi").groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("n"))
     matched = _numbered(refunds, reversible)
 
     columns = [*BRONZE_COLUMNS, "copies", "entry"]
     parts = [
-        claimed, trips.join(counts, _KEYS, "left_anti"), matched, refunds.join(reversible, _KEYS, "left_anti"),
+        untouched, claimed, trips.join(counts, _KEYS, "left_anti"), matched, refunds.join(reversible, _KEYS, "left_anti"),
         keyed.where(~F.coalesce(complete & (total != 0), F.lit(False))),
     ]
     out = parts[0].select(*columns)

@@ -2,19 +2,26 @@
 
 Row-level checks are narrow filters over one scan.  Checks that need the
 zone table join it as a broadcast lookup of its keys.  Exact-repeat checks
-group by every column: Spark's grouping treats NULL as equal to NULL and NaN
-as equal to NaN, and partial aggregation collapses a heavily repeated row on
-the map side before the shuffle.
+count row hashes first, and group by every column only the rows that share
+one: Spark's grouping treats NULL as equal to NULL and NaN as equal to NaN,
+and partial aggregation collapses a heavily repeated row on the map side
+before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import cents, file_month, is_finite, month_bucket, trip_seconds
 from farelake.operators.enrich import SizedDimension, sized_dimension
 from farelake.schema import BRONZE_COLUMNS, FARE_COMPONENTS, PICKUP_TS, DROPOFF_TS, SOURCE_FILE, ZONE_KEY
+from farelake.session import RunTables
+
+#: Up to this many hashes (about 200 MB in memory) are broadcast to pick rows.
+BROADCAST_HASHES = 5_000_000
 
 
 def _keys(zones: DataFrame | SizedDimension, *columns: Column) -> DataFrame:
@@ -66,10 +73,27 @@ def late_trip_rows(bronze: DataFrame) -> DataFrame:
     )
 
 
+def split_by_hash(rows: DataFrame, columns: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose hash of ``columns`` is among ``hashes`` (a column ``_hash``
+    of a stored table), and the others.  No row is shuffled: the hashes are
+    broadcast, and if they are too many, all rows count as among them."""
+    if hashes.count() > BROADCAST_HASHES:
+        return rows, rows.where(F.lit(False))
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    return tuple(hashed.join(F.broadcast(hashes), "_hash", how).select(*rows.columns) for how in ("left_semi", "left_anti"))
+
+
 def exact_row_counts(df: DataFrame) -> DataFrame:
     """Each distinct row (NULL equal to NULL, NaN to NaN) with its number of
-    occurrences as ``copies``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    occurrences as ``copies``.
+
+    Whole rows are costly to shuffle and to hold, and few of them repeat.  A
+    row whose hash no other row has occurs once; only the rest are grouped."""
+    hashes = df.select(F.xxhash64(*df.columns).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    shared = RunTables(df.sparkSession, "shared-hashes").save(hashes.where("n > 1").select("_hash"))
+    alike, single = split_by_hash(df, df.columns, shared)
+    return alike.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).unionByName(
+        single.withColumn("copies", F.lit(1).cast("bigint")))
 
 
 def duplicate_rows(bronze: DataFrame) -> DataFrame:
@@ -80,9 +104,8 @@ def duplicate_rows(bronze: DataFrame) -> DataFrame:
 def trip_quality_report(bronze: DataFrame, zones: DataFrame | SizedDimension) -> DataFrame:
     """Per landed file, rows breaking each rule.  A row may break several.
 
-    One scan: bronze is first grouped by every column (copies collapse
-    map-side), every rule is a predicate on a distinct row weighted by its
-    copies, and the distinct rows per file give the repeats."""
+    Every rule is a predicate on a distinct row weighted by its copies, and
+    the distinct rows per file give the repeats."""
     counted = with_zone_flags(exact_row_counts(bronze), zones)
     pickup, dropoff, dist = F.col(PICKUP_TS), F.col(DROPOFF_TS), F.col("trip_distance")
     copies = F.col("copies")

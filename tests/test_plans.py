@@ -7,9 +7,11 @@ import contextlib
 import io
 
 from farelake.operators.marts import mart_measures
-from farelake.operators.quality import refund_reversal_pairs
+from farelake.operators import quality
+from farelake.operators.quality import exact_row_counts, refund_reversal_pairs
 from farelake.plans.context import TripTables
 from farelake.plans.marts import payment_type_mart_query
+from tests.helpers import bag, spark_rows
 
 
 def plan_of(df) -> str:
@@ -49,3 +51,16 @@ def test_refund_matching_pre_aggregates_positives(spark, small_dir):
     plan = plan_of(refund_reversal_pairs(TripTables(spark, small_dir).bronze))
     assert "HashAggregate" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_only_rows_that_share_a_hash_are_grouped_whole(spark, monkeypatch):
+    nan = float("nan")
+    rows = [(1, nan, None), (1, nan, None), (None, 1.0, "a"), (2, None, "a"), (2, None, "a"), (2, None, "b"), (None, None, None)]
+    df = spark.createDataFrame(rows, "a int, b double, c string")
+    wanted = bag([(1, nan, None, 2), (None, 1.0, "a", 1), (2, None, "a", 2), (2, None, "b", 1), (None, None, None, 1)])
+    found = exact_row_counts(df)
+    plan = plan_of(found)
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
+    assert bag(spark_rows(found)) == wanted
+    monkeypatch.setattr(quality, "BROADCAST_HASHES", 1)
+    assert bag(spark_rows(exact_row_counts(df))) == wanted
