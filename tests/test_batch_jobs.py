@@ -33,6 +33,17 @@ def test_silver_written_twice_keeps_rows_once_in_at_most_n_files(spark, small_di
         spark_rows(silver.select(*SILVER_COLUMNS)))
 
 
+def test_a_limit_on_files_moves_no_rows_between_partitions(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    write_files(spark.range(0, 2000, 1, 20).withColumn("part", F.spark_partition_id()), path, 5)
+    back = spark.read.parquet(path).groupBy("part").agg(F.count_distinct("_metadata.file_name").alias("files"), F.count("id").alias("rows"))
+    assert len(_data_files(path)) == 5
+    assert {tuple(r)[1:] for r in back.collect()} == {(1, 100)}
+    # Fewer partitions than files are spread.
+    write_files(spark.range(0, 2000, 1, 2), path, 5)
+    assert len(_data_files(path)) == 5 and spark.read.parquet(path).distinct().count() == 2000
+
+
 def test_silver_job_counts_rows_during_the_write(spark, small_dir, tmp_path):
     tables = TripTables(spark, small_dir)
     run = run_silver_job(tables.bronze, tables.zone_dimension, str(tmp_path / "silver"))
