@@ -53,7 +53,7 @@ def dedupe_silver(bronze: DataFrame, zones) -> DataFrame:
     location ids, so collapsing repeats among the clean bronze rows before
     the (broadcast) zone joins gives the same rows while the shuffle carries
     only the trip columns."""
-    return enrich_trips(bronze.select(*BRONZE_COLUMNS).distinct(), zones).select(*SILVER_COLUMNS)
+    return enrich_trips(Q.exact_row_counts(bronze.select(*BRONZE_COLUMNS)).drop("copies"), zones).select(*SILVER_COLUMNS)
 
 
 def dedupe_silver_query(spark: SparkSession, data_dir: str) -> DataFrame:
