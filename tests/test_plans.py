@@ -11,7 +11,7 @@ from farelake.operators import quality
 from farelake.operators.quality import exact_row_counts, refund_reversal_pairs
 from farelake.plans.context import TripTables
 from farelake.plans.marts import payment_type_mart_query
-from farelake.plans.quality import dedupe_silver_query
+from farelake.plans.quality import dedupe_silver_query, trip_quality_report_query
 from tests.helpers import bag, spark_rows
 
 
@@ -69,3 +69,7 @@ def test_only_rows_that_share_a_hash_are_grouped_whole(spark, monkeypatch):
 
 def test_distinct_silver_groups_only_rows_that_share_a_hash(spark, small_dir):
     assert "BroadcastHashJoin LeftAnti" in plan_of(dedupe_silver_query(spark, small_dir))
+
+
+def test_quality_report_groups_only_rows_that_share_a_hash(spark, small_dir):
+    assert "BroadcastHashJoin LeftAnti" in plan_of(trip_quality_report_query(spark, small_dir))
