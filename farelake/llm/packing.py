@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.text_hashing import SLICE_BYTES, byte_slices, segment_hashes, word_ranges
 from farelake.session import RunTables
 from farelake.sources.tables import read_table
 
@@ -21,9 +22,14 @@ from farelake.sources.tables import read_table
 #: that the one left half empty per group hardly counts.
 GROUP_SEQUENCES = 4096
 GROUP_PIECES = 400_000
-#: Words whose ids a Python process keeps at hand; as many again are kept until
-#: so many new ones have come.
-CACHED_WORDS = 800_000
+#: A Python process keeps the ids of up to two to this many words in flat arrays,
+#: 25 bytes a word, if they have no more bytes and ids than these.
+TABLE_BITS = 20
+TABLE_BYTES = 64
+TABLE_IDS = 4
+#: Parts of words, and words of very long texts, are kept as text; as many again
+#: are kept until so many new ones have come.
+CACHED_WORDS = 50_000
 
 
 @dataclass(frozen=True)
@@ -102,11 +108,11 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self._new(word)
+            ids = self.encoded(word)
         self[word] = ids
         return ids
 
-    def _new(self, word: str) -> bytes:
+    def encoded(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             if not word.islower():
                 return self[word.lower()]
@@ -120,24 +126,86 @@ class _WordIds(dict):
                 return b"".join([self[part] for part in parts])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def of_text(self, text: str) -> bytes:
+    def forget_old(self) -> None:
         if len(self) > self.cached_words:
             self.older = dict(self)
             self.clear()
+
+    def of_text(self, text: str) -> bytes:
+        self.forget_old()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``[start, start + length)`` in turn."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+class _WordTable:
+    """Token ids of many words in little memory.  A word's hash names its only
+    place in the table, where it replaces the word that was there before."""
+
+    def __init__(self, words: _WordIds, bits: int = TABLE_BITS):
+        self.words = words
+        self.shift = np.uint64(64 - bits)
+        self.hashes = np.zeros(1 << bits, dtype=np.uint64)
+        self.lengths = np.zeros(1 << bits, dtype=np.uint8)
+        self.ids = np.zeros(TABLE_IDS << bits, dtype="<u4")
+
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a NULL has none."""
+        for _, data, offsets in byte_slices(texts):
+            if len(data) > SLICE_BYTES:
+                # One long text: arrays over all of its bytes would be large.
+                yield self.words.of_text(data.tobytes().decode())
+                continue
+            starts, ends = word_ranges((data != 0x20) & (data != 0x0A), offsets)
+            ids, lengths = self._of_words(data, starts, ends)
+            bounds = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
+            for first, last in zip(bounds[:-1], bounds[1:]):
+                yield ids[first:last].tobytes()
+
+    def _of_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn, and how many each word has."""
+        hashes = segment_hashes(data, starts, ends)
+        long = ends - starts > TABLE_BYTES
+        hashes[long] = starts[long]
+        hashes, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        places = (hashes >> self.shift).astype(np.int64)
+        short = ~long[first]
+        known = short & (self.hashes[places] == hashes)
+        new = np.flatnonzero(~known)
+        self.words.forget_old()
+        spelt = data.tobytes()
+        found = [self.words.encoded(spelt[start:end].decode()) for start, end in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+
+        lengths = self.lengths[places].astype(np.int64)
+        lengths[new] = [len(ids) // 4 for ids in found]
+        old_ids = self.ids[_ranges(places[known] * TABLE_IDS, lengths[known])]
+        ids = np.concatenate([old_ids, np.frombuffer(b"".join(found), dtype="<u4")])
+        begins = np.empty(len(hashes), dtype=np.int64)
+        begins[known] = np.cumsum(lengths[known]) - lengths[known]
+        begins[new] = len(old_ids) + np.cumsum(lengths[new]) - lengths[new]
+
+        kept = new[short[new] & (lengths[new] <= TABLE_IDS)]
+        kept = kept[np.unique(places[kept], return_index=True)[1]]
+        self.hashes[places[kept]] = hashes[kept]
+        self.lengths[places[kept]] = lengths[kept]
+        self.ids[_ranges(places[kept] * TABLE_IDS, lengths[kept])] = ids[_ranges(begins[kept], lengths[kept])]
+        return ids[_ranges(begins[word], lengths[word])], lengths[word]
+
+
 #: The words that this Python process knows, kept from task to task.
-_known_words: dict[int, _WordIds] = {}
+_known_words: dict[int, _WordTable] = {}
 
 
-def _words_of(tokenizer_json: str) -> _WordIds:
+def _words_of(tokenizer_json: str) -> _WordTable:
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _known_words:
         from tokenizers import Tokenizer
 
         _known_words.clear()
-        _known_words[key] = _WordIds(Tokenizer.from_str(tokenizer_json))
+        _known_words[key] = _WordTable(_WordIds(Tokenizer.from_str(tokenizer_json)))
     return _known_words[key]
 
 
@@ -148,8 +216,8 @@ def _pieces(tokenizer_json, capacity: int, end_id: int):
         words = _words_of(tokenizer_json.value)
         for batch in batches:
             doc_ids, numbers, starts, lengths, sums = [], [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = words.of_text(text.as_py() or "") + end
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.of_texts(batch.column("text"))):
+                ids += end
                 for number, start in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[start:start + 4 * capacity]
                     doc_ids.append(doc_id)

@@ -84,24 +84,28 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a run of texts, and each text's first word in
-    them.  Words are the runs of bytes other than ASCII white space; A-Z
-    count as a-z."""
-    if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~_BLANKS[data]
+def word_ranges(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a run of texts start and end: the longest stretches of
+    bytes ``inside`` a word that do not cross from one text into the next."""
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[1:-1]
-    edges = edges[edges < len(data)]
+    edges = edges[edges < len(inside)]
     begins[edges] = inside[edges]
-    starts = np.flatnonzero(begins)
     ends_here = inside.copy()
     ends_here[:-1] &= ~inside[1:]
     before = edges[edges > 0] - 1
     ends_here[before] = inside[before]
-    ends = np.flatnonzero(ends_here) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends_here) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a run of texts, and each text's first word in
+    them.  Words are the runs of bytes other than ASCII white space; A-Z
+    count as a-z."""
+    if not len(data):
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+    starts, ends = word_ranges(~_BLANKS[data], offsets)
     return segment_hashes(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 
